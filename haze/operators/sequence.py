@@ -35,13 +35,6 @@ def _bucket(ts, seconds: int) -> Column:
     return ((us - F.pmod(us, size)) / size).cast("long")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def _attach(df: DataFrame, summary: DataFrame, cols, keep) -> DataFrame:
     """Left join of ``summary`` onto ``df`` on ``cols`` (NULL-safe), keeping ``keep`` columns."""
     s = summary.select(*[F.col(c).alias("__j_" + c) for c in cols], *keep)
@@ -217,7 +210,7 @@ def top_k_per_group(
     df: DataFrame,
     k: int,
     by=("region",),
-    order=(F.col("PM2_5").desc(), F.col("timestamp").asc()),
+    order=None,
     ts: str = "timestamp",
     rank: str = "rank",
     bucket_seconds: int = DAY_SECONDS,
@@ -226,9 +219,11 @@ def top_k_per_group(
 
     Candidates are first cut to ``k`` per (group, time bucket), so the final
     ranking of a group sees at most ``k`` rows per bucket instead of the whole
-    group.  ``order`` must be a total order within a group for a fixed result.
+    group.  ``order`` (default: PM2.5 descending, then earlier time) must be a
+    total order within a group for a fixed result.
     """
     by = list(by)
+    order = list(order) if order is not None else [F.col("PM2_5").desc(), F.col(ts).asc()]
     b = "__bucket"
     x = df.withColumn(b, _bucket(ts, bucket_seconds))
     cand = x.withColumn("__r", F.row_number().over(Window.partitionBy(*by, b).orderBy(*order))).where(

@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 from haze.functions.parsing import nan_to_null
 from haze.schemas import KEY, MEASURES, WIDE_SCHEMA
 
+#: Timestamp layout of the sink CSV files, kept to the microsecond.
+SINK_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def sink_csv_schema() -> T.StructType:
     """Declared schema of the sink CSV files."""
@@ -34,7 +37,12 @@ def read_sink_table(sink: DataFrame) -> DataFrame:
 
 def read_sink_folder(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Committed wide readings of a sink folder, read through its commit log with a declared schema."""
-    raw = spark.read.schema(schema or sink_csv_schema()).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    raw = (
+        spark.read.schema(schema or sink_csv_schema())
+        .option("header", True)
+        .option("timestampFormat", SINK_TIMESTAMP_FORMAT)
+        .csv(path)
+    )
     return latest_readings(raw)
 
 
