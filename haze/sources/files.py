@@ -5,17 +5,21 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: CSV options that keep text exactly as written: a header line, and no
+#: trimming of leading or trailing spaces, which Spark applies by default.
+CSV_TEXT_EXACT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def scan_csv(spark: SparkSession, path, schema=None) -> DataFrame:
     """Headered CSV from a file, folder or glob; declared schema when given, inferred otherwise."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**CSV_TEXT_EXACT)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Headered CSV; ``mode="errorifexists"`` refuses to touch an existing path."""
-    df.write.mode(mode).option("header", True).csv(path)
+    df.write.mode(mode).options(**CSV_TEXT_EXACT).csv(path)
 
 
 def export_ordered_csv(df: DataFrame, path: str, order_by, single_file: bool = False, mode: str = "overwrite") -> None:
@@ -27,7 +31,7 @@ def export_ordered_csv(df: DataFrame, path: str, order_by, single_file: bool = F
     out = df.orderBy(*order_by)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode(mode).option("header", True).csv(path)
+    out.write.mode(mode).options(**CSV_TEXT_EXACT).csv(path)
 
 
 def export_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haze.functions.parsing import nan_to_null
+from haze.sources.files import CSV_TEXT_EXACT
 from haze.schemas import KEY, MEASURES, WIDE_SCHEMA
 
 #: Timestamp layout of the sink CSV files, kept to the microsecond.
@@ -39,7 +40,7 @@ def read_sink_folder(spark: SparkSession, path: str, schema: T.StructType | None
     """Committed wide readings of a sink folder, read through its commit log with a declared schema."""
     raw = (
         spark.read.schema(schema or sink_csv_schema())
-        .option("header", True)
+        .options(**CSV_TEXT_EXACT)
         .option("timestampFormat", SINK_TIMESTAMP_FORMAT)
         .csv(path)
     )

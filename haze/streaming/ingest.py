@@ -19,6 +19,7 @@ from haze.functions.aqi import classify_aqi
 from haze.operators.reshape import pivot_readings
 from haze.schemas import LINE_SCHEMA
 from haze.sources.lines import line_fields
+from haze.sources.files import CSV_TEXT_EXACT
 from haze.sources.sink import SINK_TIMESTAMP_FORMAT
 
 
@@ -113,7 +114,7 @@ def run_to_sink(
         query = (
             df.writeStream.format("csv")
             .queryName(query_name)
-            .option("header", True)
+            .options(**CSV_TEXT_EXACT)
             .option("timestampFormat", SINK_TIMESTAMP_FORMAT)
             .option("path", sink)
             .option("checkpointLocation", checkpoint)
@@ -134,7 +135,7 @@ def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
     """The committed rows of a CSV sink folder (the folder, not a glob, so the commit log is honoured)."""
     return (
         spark.read.schema(schema)
-        .option("header", True)
+        .options(**CSV_TEXT_EXACT)
         .option("timestampFormat", SINK_TIMESTAMP_FORMAT)
         .csv(sink)
     )
