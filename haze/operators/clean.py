@@ -1,11 +1,14 @@
 """Whole-table statistics, imputation, outlier handling and z-scores.
 
-Statistics are computed by one global aggregate for all measures and joined
-back to every row as a single broadcast row, so they stay inside the plan
-(no driver round trip, no literal re-planning) and a column with no values
-simply yields NULL statistics instead of an error.
+Each step computes the statistics of all measures with one global aggregate
+(partial aggregation on every task, one row at the end) and applies them to
+the rows as literals.  The one-row result is all that reaches the driver, and
+the later plan no longer repeats the statistics' subtree.  A column without
+values yields NULL statistics and is left alone instead of failing.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,29 +53,49 @@ def column_stats(df: DataFrame, cols=MEASURES) -> DataFrame:
     return s.select(F.inline(rows))
 
 
-def _with_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
-    return df.crossJoin(F.broadcast(stats))
+def stats_of(df: DataFrame, cols=MEASURES) -> dict:
+    """Count, mean and sample sd of each column, and the row count, as Python values."""
+    row = measure_stats(df, cols).first()
+    out = {"rows": row["__rows"]}
+    for c in cols:
+        out[c] = (row[_stat(c, "n")], row[_stat(c, "mean")], row[_stat(c, "sd")])
+    return out
+
+
+def _lit(v) -> F.Column:
+    return F.lit(v).cast("double")
 
 
-def _imputed_sd(c: str) -> F.Column:
+def imputed_sd(n: int, mean, sd, rows: int):
     """Sample sd of a column after its NULLs were set to its mean.
 
     Filling with the mean adds rows with zero deviation, so the sum of squared
     deviations stays that of the observed values while the divisor grows to
     all rows minus one.  This gives the statistic without a second pass.
     """
-    n, sd, rows = F.col(_stat(c, "n")), F.col(_stat(c, "sd")), F.col("__rows")
-    return F.when(
-        (F.col(_stat(c, "mean")).isNotNull()) & (rows >= 2),
-        F.sqrt(F.coalesce(sd * sd * (n - 1), F.lit(0.0)) / (rows - 1)),
-    )
+    if mean is None or rows < 2:
+        return None
+    m2 = sd * sd * (n - 1) if sd is not None else 0.0
+    return math.sqrt(m2 / (rows - 1))
 
 
 def impute_mean(df: DataFrame, cols=MEASURES) -> DataFrame:
     """NULL measures become the whole-table mean of their column; all-NULL columns stay NULL."""
-    s = measure_stats(df, cols)
-    out = _with_stats(df, s).withColumns({c: F.coalesce(F.col(c), F.col(_stat(c, "mean"))) for c in cols})
-    return out.select(*df.columns)
+    st = stats_of(df, cols)
+    return df.withColumns({c: F.coalesce(F.col(c), _lit(st[c][1])) for c in cols})
+
+
+def bounds(df: DataFrame, cols=MEASURES, k: float = 3.0) -> dict:
+    """Per column ``(m, s, lower, upper)``: imputation mean, sd of the imputed column, m -/+ k*s."""
+    st = stats_of(df, cols)
+    out = {}
+    for c in cols:
+        n, m, sd = st[c]
+        s_imp = imputed_sd(n, m, sd, st["rows"])
+        lo = m - k * s_imp if s_imp is not None else None
+        hi = m + k * s_imp if s_imp is not None else None
+        out[c] = (m, s_imp, lo, hi)
+    return out
 
 
 def _bounded(df: DataFrame, cols, k: float, mode: str) -> DataFrame:
@@ -81,19 +104,16 @@ def _bounded(df: DataFrame, cols, k: float, mode: str) -> DataFrame:
     m is the imputation mean and s the sample sd of the imputed column, both
     over all rows with the outliers included; one pass, no recomputation.
     """
-    s = measure_stats(df, cols)
-    j = _with_stats(df, s)
     exprs = {}
-    for c in cols:
-        m = F.col(_stat(c, "mean"))
-        sd = _imputed_sd(c)
-        x = F.coalesce(F.col(c), m)
-        lo, hi = m - F.lit(k) * sd, m + F.lit(k) * sd
-        if mode == "replace":
-            exprs[c] = F.when(sd.isNotNull() & ((x < lo) | (x > hi)), m).otherwise(x)
+    for c, (m, sd, lo, hi) in bounds(df, cols, k).items():
+        x = F.coalesce(F.col(c), _lit(m))
+        if sd is None:
+            exprs[c] = x
+        elif mode == "replace":
+            exprs[c] = F.when((x < _lit(lo)) | (x > _lit(hi)), _lit(m)).otherwise(x)
         else:
-            exprs[c] = F.when(sd.isNotNull() & (x < lo), lo).when(sd.isNotNull() & (x > hi), hi).otherwise(x)
-    return j.withColumns(exprs).select(*df.columns)
+            exprs[c] = F.when(x < _lit(lo), _lit(lo)).when(x > _lit(hi), _lit(hi)).otherwise(x)
+    return df.withColumns(exprs)
 
 
 def replace_outliers(df: DataFrame, cols=MEASURES, k: float = 3.0) -> DataFrame:
@@ -112,32 +132,35 @@ def outlier_report(df: DataFrame, cols=MEASURES, k: float = 3.0, keys=KEY) -> Da
     Rows ``(keys..., measure, value, lower, upper, replacement)``; measures
     whose s is NULL give none.
     """
-    s = measure_stats(df, cols)
-    j = _with_stats(df, s)
     entries = []
-    for c in cols:
-        m = F.col(_stat(c, "mean"))
-        sd = _imputed_sd(c)
-        x = F.coalesce(F.col(c), m)
+    for c, (m, sd, lo, hi) in bounds(df, cols, k).items():
+        if sd is None:
+            continue
         entries.append(
             F.struct(
                 F.lit(c).alias("measure"),
-                x.alias("value"),
-                (m - F.lit(k) * sd).alias("lower"),
-                (m + F.lit(k) * sd).alias("upper"),
-                m.alias("replacement"),
+                F.coalesce(F.col(c), _lit(m)).alias("value"),
+                _lit(lo).alias("lower"),
+                _lit(hi).alias("upper"),
+                _lit(m).alias("replacement"),
             )
         )
-    long = j.select(*keys, F.inline(F.array(*entries)))
+    if not entries:
+        empty = [F.lit(None).cast("string").alias("measure")]
+        empty += [F.lit(None).cast("double").alias(c) for c in ("value", "lower", "upper", "replacement")]
+        return df.select(*keys, *empty).where(F.lit(False))
+    long = df.select(*keys, F.inline(F.array(*entries)))
     return long.where((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
 
 
 def zscore(df: DataFrame, cols=MEASURES, suffix: str = "_zscore") -> DataFrame:
     """Adds ``<col>_zscore`` = (x - mean) / sample sd, NULL where sd is NULL or 0."""
-    s = measure_stats(df, cols)
-    j = _with_stats(df, s)
-    z = {
-        c + suffix: F.try_divide(F.col(c) - F.col(_stat(c, "mean")), F.nullif(F.col(_stat(c, "sd")), F.lit(0.0)))
-        for c in cols
-    }
-    return j.withColumns(z).select(*df.columns, *z.keys())
+    st = stats_of(df, cols)
+    z = {}
+    for c in cols:
+        _, mean, sd = st[c]
+        if mean is None or sd is None or sd == 0.0:
+            z[c + suffix] = _lit(None)
+        else:
+            z[c + suffix] = (F.col(c) - _lit(mean)) / _lit(sd)
+    return df.withColumns(z)

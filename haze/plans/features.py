@@ -7,6 +7,7 @@ from haze.functions.calendar import add_calendar_parts
 from haze.operators.clean import cap_outliers, replace_outliers, zscore
 from haze.operators.sequence import DAY_SECONDS, neighbor_values
 from haze.schemas import FEATURE_COLUMNS, MEASURES
+from haze.session import materialize
 
 
 def lag_and_rate(df: DataFrame, col: str = "PM2_5", by=("region",), bucket_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -28,6 +29,7 @@ def engineer_features(
     k: float = 3.0,
     by=("region",),
     bucket_seconds: int = DAY_SECONDS,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Wide readings to the feature table; the step order matters.
 
@@ -35,7 +37,12 @@ def engineer_features(
     replaced by m (``outliers="replace"``) or clamped (``"cap"``); 3. z-scores
     with statistics recomputed after step 2; 4. UTC date and hour; 5. previous
     PM2.5 in the same region and its fractional change, NULLs set to 0.0.
+
+    The wide input is first written under the shared checkpoint folder
+    (``materialize_input``): the statistics passes, the lag's bucket summary
+    and the final pass then all read it instead of recomputing its lineage.
     """
+    wide = materialize(wide, "wide") if materialize_input else wide
     bounded = replace_outliers(wide, cols, k) if outliers == "replace" else cap_outliers(wide, cols, k)
     z = zscore(bounded, cols)
     cal = add_calendar_parts(z)

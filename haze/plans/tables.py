@@ -1,10 +1,8 @@
 """Loading the input tables of a data folder and placing job output."""
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
-from haze.session import checkpoint_root, scratch_path
+from haze.session import scratch_path
 from haze.sources.sink import read_sink_table
 
 
@@ -24,8 +22,4 @@ def output_path(spark: SparkSession, name: str) -> str:
     In local mode without a configured folder, a new temporary folder is made
     and registered as the checkpoint folder first.
     """
-    if checkpoint_root(spark) is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="haze-"))
     return scratch_path(spark, name)

@@ -1,5 +1,6 @@
 """Session helpers: the shared checkpoint folder and lineage cuts."""
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,20 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return current.rstrip("/") if current else None
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under the shared checkpoint folder for intermediate output of this run."""
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder; in local mode a new temporary one is registered when none is set."""
     root = checkpoint_root(spark)
     if root is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return f"{root}/haze-{name}-{uuid.uuid4().hex}"
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="haze-"))
+        root = checkpoint_root(spark)
+    return root
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh path under the shared checkpoint folder for intermediate output of this run."""
+    return f"{ensure_checkpoint_root(spark)}/haze-{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -27,11 +36,8 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
     Later jobs then start from the written table instead of recomputing the
     whole lineage, and a lost executor costs a re-read instead of a recompute.
-    Without a checkpoint folder the frame is returned unchanged.
     """
     spark = df.sparkSession
-    if checkpoint_root(spark) is None:
-        return df
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
