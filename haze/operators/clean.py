@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haze.functions.parsing import nan_to_null
 from haze.schemas import KEY, MEASURES
 
 
@@ -164,3 +165,25 @@ def zscore(df: DataFrame, cols=MEASURES, suffix: str = "_zscore") -> DataFrame:
         else:
             z[c + suffix] = (F.col(c) - _lit(mean)) / _lit(sd)
     return df.withColumns(z)
+
+
+def null_sentinels(df: DataFrame, cols, sentinel: float) -> DataFrame:
+    """The missing-value marker ``sentinel`` becomes NULL in ``cols``."""
+    return df.withColumns({c: F.nullif(F.col(c), F.lit(sentinel)) for c in cols})
+
+
+def drop_incomplete(df: DataFrame, subset=None) -> DataFrame:
+    """Drops rows with a NULL in any column of ``subset`` (all columns by default)."""
+    return df.dropna(how="any", subset=list(subset) if subset else None)
+
+
+def cast_readings(df: DataFrame, measures=MEASURES, ts: str = "timestamp") -> DataFrame:
+    """Measures as doubles (NaN and unparseable text as NULL) and the time as a timestamp.
+
+    Text timestamps are read as ISO instants; a value that does not parse
+    becomes NULL instead of failing.
+    """
+    exprs = {c: nan_to_null(F.col(c).try_cast("double")) for c in measures if c in df.columns}
+    if ts in df.columns:
+        exprs[ts] = F.col(ts).try_cast("timestamp")
+    return df.withColumns(exprs)

@@ -11,7 +11,8 @@ from haze.operators import analysis as A
 from haze.operators import model as M
 from haze.plans.features import engineer_features
 from haze.session import materialize
-from haze.sources.files import export_ordered_csv, export_parquet, write_csv
+from haze.plans.views import WORST_REGION_SQL, sql_over_views
+from haze.sources.files import export_ordered_csv, export_predictions_parquet, write_csv
 from haze.sources.sink import read_sink_folder
 
 
@@ -34,7 +35,8 @@ def analyze_pollution(features: DataFrame, out_dir: str) -> DataFrame:
     Returns the worst 24-reading mean per region, worst first.
     """
     features = materialize(features, "analysis-input")
-    worst = A.highest_rolling_average(A.rolling_rows(features))
+    rolling = A.rolling_rows(features)
+    worst = sql_over_views(features.sparkSession, WORST_REGION_SQL, avg_pm25_windowed=rolling, air_quality=features)
     write_csv(worst, f"{out_dir}/highest_avg_pm25_24h")
     write_csv(A.peak_intervals(features), f"{out_dir}/peak_pollution_intervals")
     write_csv(A.trend_increase(A.neighbors(features)), f"{out_dir}/pm25_trend_increase")
@@ -55,8 +57,7 @@ def build_dashboard_report(features: DataFrame, out_dir: str) -> DataFrame:
     export_ordered_csv(A.spike_events(features), f"{out_dir}/spike_events", ["timestamp", "region"])
     export_ordered_csv(A.aqi_proportions(features), f"{out_dir}/aqi_proportions", ["AQI_Category"])
     export_ordered_csv(A.correlation_matrix(features), f"{out_dir}/correlation_matrix", ["col_x", "col_y"])
-    if "PM2_5_pred" in features.columns:
-        export_parquet(features.select("timestamp", "region", "PM2_5", "PM2_5_pred"), f"{out_dir}/ml_predictions")
+    export_predictions_parquet(features, f"{out_dir}/ml_predictions")
     return dashboard
 
 

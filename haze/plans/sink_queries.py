@@ -18,7 +18,7 @@ from haze.operators.sequence import lag_feature as global_lag
 from haze.plans.features import engineer_features as build_features
 from haze.plans.features import lag_and_rate
 from haze.plans.tables import output_path, sink_wide, table
-from haze.sources.files import export_parquet, write_csv
+from haze.sources.files import export_predictions_parquet, write_csv
 from haze.sources.sink import uncommitted_sink_files as loose_files
 
 
@@ -156,10 +156,9 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_scored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored readings written as Parquet; returns the written table."""
     scored = attach_predictions(spark, data_dir)
-    if "PM2_5_pred" not in scored.columns:
-        return spark.createDataFrame([], "timestamp timestamp, region string, PM2_5 double, PM2_5_pred double")
     path = output_path(spark, "scored-readings")
-    export_parquet(scored.select("timestamp", "region", "PM2_5", "PM2_5_pred"), path)
+    if not export_predictions_parquet(scored, path):
+        return spark.createDataFrame([], "timestamp timestamp, region string, PM2_5 double, PM2_5_pred double")
     return spark.read.parquet(path)
 
 

@@ -39,6 +39,17 @@ def export_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def export_predictions_parquet(df: DataFrame, path: str, prediction: str = "PM2_5_pred") -> bool:
+    """Writes ``timestamp, region, PM2_5, <prediction>`` as Parquet if the prediction column exists.
+
+    Returns whether anything was written.
+    """
+    if prediction not in df.columns:
+        return False
+    export_parquet(df.select("timestamp", "region", "PM2_5", prediction), path)
+    return True
+
+
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
