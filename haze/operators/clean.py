@@ -20,8 +20,8 @@ def _stat(c: str, name: str) -> str:
     return f"__{name}_{c}"
 
 
-def measure_stats(df: DataFrame, cols=MEASURES) -> DataFrame:
-    """One row with count, mean and sample standard deviation of each column."""
+def stats_exprs(cols=MEASURES) -> list:
+    """Aggregates giving count, mean and sample standard deviation of each column, and the row count."""
     aggs = []
     for c in cols:
         aggs += [
@@ -30,7 +30,12 @@ def measure_stats(df: DataFrame, cols=MEASURES) -> DataFrame:
             F.stddev_samp(c).alias(_stat(c, "sd")),
         ]
     aggs.append(F.count(F.lit(1)).alias("__rows"))
-    return df.agg(*aggs)
+    return aggs
+
+
+def measure_stats(df: DataFrame, cols=MEASURES) -> DataFrame:
+    """One row with count, mean and sample standard deviation of each column."""
+    return df.agg(*stats_exprs(cols))
 
 
 def column_stats(df: DataFrame, cols=MEASURES) -> DataFrame:
@@ -54,9 +59,13 @@ def column_stats(df: DataFrame, cols=MEASURES) -> DataFrame:
     return s.select(F.inline(rows))
 
 
-def stats_of(df: DataFrame, cols=MEASURES) -> dict:
-    """Count, mean and sample sd of each column, and the row count, as Python values."""
-    row = measure_stats(df, cols).first()
+def stats_of(df: DataFrame, cols=MEASURES, row=None) -> dict:
+    """Count, mean and sample sd of each column, and the row count, as Python values.
+
+    ``row`` is an already computed result of ``stats_exprs`` (for example one
+    observed while the frame was written); otherwise one aggregate runs.
+    """
+    row = row if row is not None else measure_stats(df, cols).first()
     out = {"rows": row["__rows"]}
     for c in cols:
         out[c] = (row[_stat(c, "n")], row[_stat(c, "mean")], row[_stat(c, "sd")])
@@ -86,9 +95,9 @@ def impute_mean(df: DataFrame, cols=MEASURES) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), _lit(st[c][1])) for c in cols})
 
 
-def bounds(df: DataFrame, cols=MEASURES, k: float = 3.0) -> dict:
+def bounds(df: DataFrame, cols=MEASURES, k: float = 3.0, stats=None) -> dict:
     """Per column ``(m, s, lower, upper)``: imputation mean, sd of the imputed column, m -/+ k*s."""
-    st = stats_of(df, cols)
+    st = stats_of(df, cols, stats)
     out = {}
     for c in cols:
         n, m, sd = st[c]
@@ -99,14 +108,14 @@ def bounds(df: DataFrame, cols=MEASURES, k: float = 3.0) -> dict:
     return out
 
 
-def _bounded(df: DataFrame, cols, k: float, mode: str) -> DataFrame:
+def _bounded(df: DataFrame, cols, k: float, mode: str, stats=None) -> DataFrame:
     """Imputes, then replaces (``mode='replace'``) or clamps (``'cap'``) values outside m +/- k*s.
 
     m is the imputation mean and s the sample sd of the imputed column, both
     over all rows with the outliers included; one pass, no recomputation.
     """
     exprs = {}
-    for c, (m, sd, lo, hi) in bounds(df, cols, k).items():
+    for c, (m, sd, lo, hi) in bounds(df, cols, k, stats).items():
         x = F.coalesce(F.col(c), _lit(m))
         if sd is None:
             exprs[c] = x
@@ -117,14 +126,17 @@ def _bounded(df: DataFrame, cols, k: float, mode: str) -> DataFrame:
     return df.withColumns(exprs)
 
 
-def replace_outliers(df: DataFrame, cols=MEASURES, k: float = 3.0) -> DataFrame:
-    """Mean imputation, then values strictly outside m +/- k*s become m."""
-    return _bounded(df, cols, k, "replace")
+def replace_outliers(df: DataFrame, cols=MEASURES, k: float = 3.0, stats=None) -> DataFrame:
+    """Mean imputation, then values strictly outside m +/- k*s become m.
+
+    ``stats`` optionally passes precomputed ``stats_exprs`` results of ``df``.
+    """
+    return _bounded(df, cols, k, "replace", stats)
 
 
-def cap_outliers(df: DataFrame, cols=MEASURES, k: float = 3.0) -> DataFrame:
+def cap_outliers(df: DataFrame, cols=MEASURES, k: float = 3.0, stats=None) -> DataFrame:
     """Mean imputation, then values are clamped into [m - k*s, m + k*s]."""
-    return _bounded(df, cols, k, "cap")
+    return _bounded(df, cols, k, "cap", stats)
 
 
 def outlier_report(df: DataFrame, cols=MEASURES, k: float = 3.0, keys=KEY) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haze.functions.calendar import add_calendar_parts
-from haze.operators.clean import cap_outliers, replace_outliers, zscore
+from haze.operators.clean import cap_outliers, replace_outliers, stats_exprs, zscore
 from haze.operators.sequence import DAY_SECONDS, neighbor_values
 from haze.schemas import FEATURE_COLUMNS, MEASURES
-from haze.session import materialize
+from haze.session import materialize_observed
 
 
 def lag_and_rate(df: DataFrame, col: str = "PM2_5", by=("region",), bucket_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -39,11 +39,15 @@ def engineer_features(
     PM2.5 in the same region and its fractional change, NULLs set to 0.0.
 
     The wide input is first written under the shared checkpoint folder
-    (``materialize_input``): the statistics passes, the lag's bucket summary
-    and the final pass then all read it instead of recomputing its lineage.
+    (``materialize_input``), with the step 1 statistics observed during that
+    write; the second statistics pass, the lag's bucket summary and the final
+    pass then read the written table instead of recomputing its lineage.
     """
-    wide = materialize(wide, "wide") if materialize_input else wide
-    bounded = replace_outliers(wide, cols, k) if outliers == "replace" else cap_outliers(wide, cols, k)
+    stats = None
+    if materialize_input:
+        wide, stats = materialize_observed(wide, stats_exprs(cols), "wide")
+    step = replace_outliers if outliers == "replace" else cap_outliers
+    bounded = step(wide, cols, k, stats)
     z = zscore(bounded, cols)
     cal = add_calendar_parts(z)
     return lag_and_rate(cal, "PM2_5", by=by, bucket_seconds=bucket_seconds).select(*FEATURE_COLUMNS)

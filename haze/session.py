@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
@@ -41,3 +41,16 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize_observed(df: DataFrame, metrics, name: str = "stage"):
+    """Like ``materialize``, also returning aggregate ``metrics`` computed while writing.
+
+    The aggregates ride along the write job (``DataFrame.observe``), so they
+    cost no extra pass.  Returns ``(frame, {metric name: value})``.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    observation = Observation(name.replace("-", "_"))
+    df.observe(observation, *metrics).write.parquet(path)
+    return spark.read.parquet(path), observation.get
