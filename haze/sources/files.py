@@ -79,18 +79,23 @@ def stamp_in_name_order(spark: SparkSession, folder: str, prefix: str = "part-")
 
 
 def write_line_batches(
-    lines: DataFrame, path: str, order_by, max_lines: int = 100, line: str = "line", partitions: int | None = None
+    lines: DataFrame,
+    path: str,
+    order_by,
+    max_lines: int = 100,
+    line: str = "line",
+    lines_per_task: int = 50_000,
 ) -> None:
     """Writes ``line`` as headerless text files of at most ``max_lines`` lines into a new folder.
 
     Rows are range-partitioned and sorted by ``order_by``, so file names
-    (partition number, then per-task file counter) sort in line order.  The
-    partition count keeps every task under 900 files, where the three-digit
-    counter still sorts.  The folder must not exist yet.
+    (partition number, then per-task file counter) sort in line order.  Each
+    task takes about ``lines_per_task`` lines, so files are full except the
+    last of each task, and no task writes more files than its three-digit
+    counter sorts (``lines_per_task`` must stay under 900 files' worth).  The
+    folder must not exist yet.
     """
-    if partitions is None:
-        default = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(default, -(-lines.count() // (max_lines * 900)))
+    partitions = max(1, -(-lines.count() // lines_per_task))
     ordered = lines.repartitionByRange(partitions, *order_by).sortWithinPartitions(*order_by)
     ordered.select(F.col(line).alias("value")).write.mode("errorifexists").option(
         "maxRecordsPerFile", max_lines
