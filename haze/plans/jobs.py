@@ -6,6 +6,7 @@ it instead of recomputing the whole chain.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haze.operators import analysis as A
 from haze.operators import model as M
@@ -64,15 +65,24 @@ def build_dashboard_report(features: DataFrame, out_dir: str) -> DataFrame:
 def forecast_pm25(features: DataFrame, out_dir: str, trees=M.TREE_GRID, depths=M.DEPTH_GRID) -> DataFrame:
     """Tunes a forest on a random 80/20 split, scores the test rows and reports RMSE and R2.
 
-    Writes the refit model (``model``, refusing an existing path), the test
-    predictions (``predictions``, CSV, refusing an existing path) and the two
-    metric rows (``metrics``, CSV).
+    Writes the refit model (``model``, refusing an existing path) and checks
+    that the model read back predicts the same, then the test predictions
+    (``predictions``, CSV, refusing an existing path) and the two metric rows
+    (``metrics``, CSV).
     """
     rows = materialize(M.assemble_features(features), "model-input")
     train, test = M.random_split(rows)
     model, _ = M.tune_forest(train, trees, depths)
     M.save_model(model, f"{out_dir}/model")
     scored = materialize(M.predict(model, test), "predictions")
+    reloaded = M.predict(M.load_model(f"{out_dir}/model"), test).select(
+        "timestamp", "region", F.col("prediction").alias("__reloaded")
+    )
+    differing = scored.join(reloaded, ["timestamp", "region"], "full").where(
+        ~F.col("prediction").eqNullSafe(F.col("__reloaded"))
+    )
+    if differing.limit(1).count():
+        raise RuntimeError("the reloaded model does not reproduce the saved model's predictions")
     write_csv(scored, f"{out_dir}/predictions", mode="errorifexists")
     metrics = A.regression_metrics(scored)
     write_csv(metrics, f"{out_dir}/metrics")
