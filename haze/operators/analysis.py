@@ -193,3 +193,15 @@ def regression_metrics(scored: DataFrame, label: str = "PM2_5", prediction: str
         F.struct(F.lit("R2").alias("metric"), r2.alias("value")),
     )
     return s.select(F.inline(rows))
+
+
+def reading_quality(wide: DataFrame, cols=MEASURES, by=("region",)) -> DataFrame:
+    """Per region: readings, missing values per measure, and the first and last reading time.
+
+    Columns ``region, readings, missing_<col>..., first_timestamp,
+    last_timestamp``; one aggregate with map-side combining.
+    """
+    aggs = [F.count(F.lit(1)).alias("readings")]
+    aggs += [F.count_if(F.col(c).isNull()).alias("missing_" + c) for c in cols]
+    aggs += [F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp")]
+    return wide.groupBy(*by).agg(*aggs)

@@ -232,3 +232,8 @@ def regression_metrics_by_region(spark: SparkSession, data_dir: str) -> DataFram
     """Per-region RMSE, R2 and pair count of the lag as a stand-in prediction."""
     return A.regression_metrics(features(spark, data_dir), prediction="PM2_5_lag1", by=("region",))
 
+
+
+def sink_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: committed readings, missing values per measure, first and last reading time."""
+    return A.reading_quality(sink_wide(spark, data_dir))

@@ -313,3 +313,12 @@ REGRESSION_METRICS_BY_REGION_SQL = (
     + f"""SELECT region, count(*) AS n, sqrt(avg((y - p) * (y - p))) AS rmse,
   1 - avg((y - p) * (y - p)) / nullif(var_pop(y), 0) AS r2 FROM ({_PAIRS}) GROUP BY region"""
 )
+
+#: Per-region reading counts, missing values and time span of the committed sink readings.
+SINK_QUALITY_REPORT_SQL = f"""
+SELECT region, count(*) AS readings, count(*) FILTER (WHERE PM2_5 IS NULL) AS missing_PM2_5,
+  count(*) FILTER (WHERE temperature IS NULL) AS missing_temperature,
+  count(*) FILTER (WHERE humidity IS NULL) AS missing_humidity,
+  min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+FROM ({SINK_WIDE_SQL}) GROUP BY region
+"""
