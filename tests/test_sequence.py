@@ -73,3 +73,21 @@ def test_no_window_partitions_by_series_alone(spark):
     for line in plan.splitlines():
         if "Window [" in line and "avg(" in line:
             assert "__bucket" in line
+
+
+def test_dense_series_is_spread_over_tasks(spark):
+    start = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    dense = [(start + dt.timedelta(minutes=m), "dense", float(m % 97)) for m in range(0, 20 * 1440, 5)]
+    sparse = [(start + dt.timedelta(hours=h), f"r{h % 5}", float(h % 13)) for h in range(0, 20 * 24)]
+    df = spark.createDataFrame(dense + sparse, "timestamp timestamp, region string, PM2_5 double")
+    # Tiny data would otherwise be merged into one partition by adaptive coalescing.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        out = S.rolling_mean_rows(df, "PM2_5", bucket_seconds=86_400).withColumn("task", F.spark_partition_id())
+        per_task = out.where(F.col("region") == "dense").groupBy("task").count().collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len(per_task) >= 4
+    assert max(r["count"] for r in per_task) < 0.6 * len(dense)
