@@ -35,10 +35,14 @@ def test_archive_reads_only_listed_readable_partitions(spark, tmp_dir):
         [("X", "1", "2024", "2024"), ("X", " 2", "2024", "2024"), ("X", "3", "2024", "2024")],
         "country string, location_id string, start_year string, end_year string")
     before = sorted(os.listdir(os.path.join(root, "locationid=2", "year=2024")))
-    got = scan_archive(spark, root, manifest).collect()
-    assert sorted((r.locationid, r.year, r.file_name) for r in got) == [(1, 2024, "a.csv.gz"), (1, 2024, "a.csv.gz"), (2, 2024, "e.csv.gz")]
-    assert {r.location for r in got} == {"Estación Ñ"} and {r.units for r in got} == {"µg/m³"}
+    for max_listed in (5000, 1):
+        got = scan_archive(spark, root, manifest, max_listed=max_listed).collect()
+        assert sorted((r.locationid, r.year, r.file_name) for r in got) == [
+            (1, 2024, "a.csv.gz"), (1, 2024, "a.csv.gz"), (2, 2024, "e.csv.gz")]
+        assert {r.location for r in got} == {"Estación Ñ"} and {r.units for r in got} == {"µg/m³"}
     assert sorted(os.listdir(os.path.join(root, "locationid=2", "year=2024"))) == before
+    nothing = spark.createDataFrame([("X", "9", "2024", "2024")], manifest.schema)
+    assert scan_archive(spark, root, nothing).count() == 0
 
 
 def test_vendor_files_and_line_batches(spark, tmp_dir):
