@@ -23,6 +23,7 @@ def ts(h, d=1):
 
 
 def test_parse_lines_never_fails(spark):
+    # Made-up lines, deliberately malformed, for the test.
     lines = [
         "2025-01-01 10:00:00,Region1,PM2.5,12.5",
         "2025-01-01 10:00:00,Region1,PM2.5",
@@ -144,6 +145,7 @@ def test_manifest_years(spark):
 
 
 def test_vendor_lines_drop_missing_blank_and_impossible_rows(spark):
+    # Made-up vendor export with deliberately bad rows, for the test.
     header = "Date;Time;CO(GT);NOx(ppb);NO2(ppb); T ;RH;P(hPa);Battery(V);;"
     texts = [
         header,

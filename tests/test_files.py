@@ -22,6 +22,7 @@ def _gz(path, rows):
 
 def test_archive_reads_only_listed_readable_partitions(spark, tmp_dir):
     root = os.path.join(tmp_dir, "archive")
+    # Made-up station record; the non-gzip bytes below are a deliberately corrupt file.
     row = "1,10,Estación Ñ,2024-05-01T13:00:00+02:00,1.0,2.0,pm25,µg/m³,5.5\n"
     _gz(os.path.join(root, "locationid=1", "year=2024", "a.csv.gz"), [row, row])
     _gz(os.path.join(root, "locationid=1", "year=2025", "b.csv.gz"), [row])
@@ -48,6 +49,7 @@ def test_archive_reads_only_listed_readable_partitions(spark, tmp_dir):
 def test_vendor_files_and_line_batches(spark, tmp_dir):
     folder = os.path.join(tmp_dir, "vendor")
     os.makedirs(folder)
+    # Made-up vendor export for the test.
     lines = ["Date;Time;CO(GT);NOx(ppb);NO2(ppb);T;RH;P(hPa);Battery(V);;"]
     for h in range(24):
         for d in (10, 11):

@@ -16,6 +16,7 @@ UTC = dt.timezone.utc
 
 
 def _vendor_file(folder):
+    # Made-up vendor export for the tests.
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, "station.csv"), "w") as f:
         f.write("Date ;Time;CO(GT);NOx(ppb);NO2(ppb); T ;RH;P(hPa);Battery(V);;\n")
