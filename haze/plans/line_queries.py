@@ -62,6 +62,7 @@ WHERE p.timestamp <= wm.watermark GROUP BY p.file_name, wm.watermark
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing lines split into typed fields."""
     return parse(table(spark, data_dir, "reading_lines"))
 
 
