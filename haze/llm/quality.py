@@ -6,8 +6,6 @@ text far from all references, by Jensen-Shannon distance, is not prose in any of
 these languages.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 #: A distance says something from so many characters and words on.
 LEAST_CHARS, LEAST_WORDS_FOR_COMMON = 200, 100
-MOST_KIND_DISTANCE, MOST_COMMON_DISTANCE = 0.25, 0.65
+MOST_KIND_DISTANCE, MOST_COMMON_DISTANCE = 0.27, 0.7
 #: A language has a reference if it has at least this share of the documents.
 LEAST_SHARE = 0.01
 BINS = {"kinds": len(CHARACTER_KINDS) + 1, "common": len(COMMON_WORDS)}
@@ -87,15 +85,14 @@ def _shares(histogram: Column) -> Column:
     return F.transform(histogram, lambda n: n / F.greatest(total, F.lit(1)))
 
 
-def distance(shares: str, reference: list[float]) -> Column:
+def distance(shares: Column, reference: list[float]) -> Column:
     """Jensen-Shannon distance (0 to 1) of two distributions over the same bins."""
-    def part(i, q):
-        p = F.get(shares, F.lit(i))
-        middle = (p + F.lit(q)) / 2
-        own = F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0)
-        return own + (F.lit(q) * F.log2(F.lit(q) / middle) if q > 0 else F.lit(0.0))
+    def part(p, q):
+        own = lambda x: F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0)
+        return own(p) + own(q)
 
-    return F.sqrt(F.greatest(F.lit(0.0), reduce(lambda a, b: a + b, map(part, range(len(reference)), reference)) / 2))
+    parts = F.zip_with(shares, F.array(*map(F.lit, reference)), part)
+    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda a, b: a + b) / 2))
 
 
 def language_references(counted: DataFrame, lang_col: str = "lang") -> list[dict]:
@@ -118,7 +115,7 @@ def judge_quality(documents: DataFrame, text_col: str = "text", lang_col: str =
     """
     counted = materialize(with_counts(documents, text_col).drop(text_col), "counts")
     references = language_references(counted, lang_col)
-    nearest = lambda h: F.least(*[distance(h, r[h]) for r in references], F.lit(1.0))
+    nearest = lambda h: F.least(*[distance(F.col(h), r[h]) for r in references], F.lit(1.0))
     none = F.lit(None).cast("double")
     kind = F.when(F.col("word_chars") >= LEAST_CHARS, nearest("kinds")) if references else none
     common = F.when(F.col("n_words") >= LEAST_WORDS_FOR_COMMON, nearest("common")) if references else none
