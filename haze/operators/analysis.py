@@ -77,8 +77,7 @@ def correlation_matrix(features: DataFrame, cols=MEASURES, by=()) -> DataFrame:
 def peak_intervals(features: DataFrame, col: str = "PM2_5", k: int = 10) -> DataFrame:
     """The ``k`` highest readings overall; ties go to the earlier timestamp, then region."""
     return (
-        features.where(F.col(col).isNotNull())
-        .orderBy(F.col(col).desc(), F.col("timestamp").asc(), F.col("region").asc())
+        features.orderBy(F.col(col).desc_nulls_last(), F.col("timestamp").asc(), F.col("region").asc())
         .limit(k)
         .select("timestamp", "region", col)
     )
@@ -87,10 +86,10 @@ def peak_intervals(features: DataFrame, col: str = "PM2_5", k: int = 10) -> Data
 def peak_intervals_by_region(features: DataFrame, col: str = "PM2_5", k: int = 10) -> DataFrame:
     """The ``k`` highest readings within each region, ranked 1..k, ties by earlier timestamp."""
     top = top_k_per_group(
-        features.where(F.col(col).isNotNull()).select("timestamp", "region", col),
+        features.select("timestamp", "region", col),
         k,
         by=("region",),
-        order=(F.col(col).desc(), F.col("timestamp").asc()),
+        order=(F.col(col).desc_nulls_last(), F.col("timestamp").asc()),
     )
     return top.select("timestamp", "region", col, F.col("rank").cast("int").alias("rank"))
 

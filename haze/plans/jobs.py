@@ -12,7 +12,6 @@ from haze.operators import analysis as A
 from haze.operators import model as M
 from haze.plans.features import engineer_features
 from haze.session import materialize
-from haze.plans.views import WORST_REGION_SQL, sql_over_views
 from haze.sources.files import export_ordered_csv, export_predictions_parquet, write_csv
 from haze.sources.sink import read_sink_folder
 
@@ -37,7 +36,7 @@ def analyze_pollution(features: DataFrame, out_dir: str) -> DataFrame:
     """
     features = materialize(features, "analysis-input")
     rolling = A.rolling_rows(features)
-    worst = sql_over_views(features.sparkSession, WORST_REGION_SQL, avg_pm25_windowed=rolling, air_quality=features)
+    worst = A.highest_rolling_average(rolling)
     write_csv(worst, f"{out_dir}/highest_avg_pm25_24h")
     write_csv(A.peak_intervals(features), f"{out_dir}/peak_pollution_intervals")
     write_csv(A.trend_increase(A.neighbors(features)), f"{out_dir}/pm25_trend_increase")

@@ -2,17 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: The worst-region query of the analysis stage, over a view of rolling means.
-WORST_REGION_SQL = """
-SELECT region, MAX(avg_pm25_24h) AS max_avg_pm25_24h
-FROM avg_pm25_windowed
-GROUP BY region
-ORDER BY max_avg_pm25_24h DESC
-"""
-
 
 def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
-    """Registers each frame as a temporary view under its keyword name and runs ``query``."""
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(query)
+    """Runs ``query``, which names each frame in braces by its keyword; the session's own views stay."""
+    return spark.sql(query, **frames)

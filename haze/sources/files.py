@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 CSV_TEXT_EXACT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+#: Times with microseconds, as the stream's sink writes them.
+CSV_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def scan_csv(spark: SparkSession, path, schema=None) -> DataFrame:
     """Headered CSV from a file, folder or glob; declared schema when given, inferred otherwise."""
-    reader = spark.read.options(**CSV_TEXT_EXACT)
+    reader = spark.read.options(**CSV_TEXT_EXACT, **CSV_TIMES)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Headered CSV; ``mode="errorifexists"`` refuses to touch an existing path."""
-    df.write.mode(mode).options(**CSV_TEXT_EXACT).csv(path)
+    df.write.mode(mode).options(**CSV_TEXT_EXACT, **CSV_TIMES).csv(path)
 
 
 def export_ordered_csv(df: DataFrame, path: str, order_by, single_file: bool = False, mode: str = "overwrite") -> None:
@@ -31,7 +35,7 @@ def export_ordered_csv(df: DataFrame, path: str, order_by, single_file: bool = F
     out = df.orderBy(*order_by)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode(mode).options(**CSV_TEXT_EXACT).csv(path)
+    out.write.mode(mode).options(**CSV_TEXT_EXACT, **CSV_TIMES).csv(path)
 
 
 def export_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -9,6 +9,7 @@ also across restarts from the checkpoint.  Readers of the sink folder see only
 files recorded in its commit log.
 """
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,7 @@ class _DroppedRows(StreamingQueryListener):
         self.query_name = query_name
         self.dropped = 0
         self.batches = 0
+        self.ended = threading.Event()
 
     def onQueryStarted(self, event):
         pass
@@ -77,7 +79,7 @@ class _DroppedRows(StreamingQueryListener):
         pass
 
     def onQueryTerminated(self, event):
-        pass
+        self.ended.set()
 
 
 @dataclass
@@ -126,6 +128,7 @@ def run_to_sink(
         spark.conf.set(key, previous)
     try:
         query.awaitTermination()
+        listener.ended.wait(60)  # the counts of the last batches arrive before this event
     finally:
         spark.streams.removeListener(listener)
     return IngestRun(batches=listener.batches, dropped_by_watermark=listener.dropped)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from haze.plans.vendor_queries import prepare_lines
-from haze.sources.archive import scan_archive
-from haze.sources.files import scan_csv, write_csv
+from haze.sources.archive import damaged_files, scan_archive
+from haze.sources.files import export_ordered_csv, scan_csv, write_csv
 from haze.sources.vendor import read_vendor_files, vendor_wide_readings
 
 HEADER = "location_id,sensors_id,location,datetime,lat,lon,parameter,units,value\n"
@@ -36,11 +36,16 @@ def test_archive_reads_only_listed_readable_partitions(spark, tmp_dir):
         [("X", "1", "2024", "2024"), ("X", " 2", "2024", "2024"), ("X", "3", "2024", "2024")],
         "country string, location_id string, start_year string, end_year string")
     before = sorted(os.listdir(os.path.join(root, "locationid=2", "year=2024")))
-    for max_listed in (5000, 1):
-        got = scan_archive(spark, root, manifest, max_listed=max_listed).collect()
-        assert sorted((r.locationid, r.year, r.file_name) for r in got) == [
-            (1, 2024, "a.csv.gz"), (1, 2024, "a.csv.gz"), (2, 2024, "e.csv.gz")]
-        assert {r.location for r in got} == {"Estación Ñ"} and {r.units for r in got} == {"µg/m³"}
+    # A made-up file that breaks off in the middle.
+    _gz(os.path.join(root, "locationid=1", "year=2024", "t.csv.gz"), [row.replace("5.5", str(i)) for i in range(5000)])
+    with open(os.path.join(root, "locationid=1", "year=2024", "t.csv.gz"), "r+b") as f:
+        f.truncate(os.path.getsize(f.name) // 2)
+    scanned = scan_archive(spark, root, manifest)
+    got = scanned.collect()
+    assert sorted((r.locationid, r.year, r.file_name) for r in got) == [
+        (1, 2024, "a.csv.gz"), (1, 2024, "a.csv.gz"), (2, 2024, "e.csv.gz")]
+    assert {r.location for r in got} == {"Estación Ñ"} and {r.units for r in got} == {"µg/m³"}
+    assert sorted(r.file_name for r in damaged_files(spark, root, manifest).collect()) == ["c.csv.gz", "t.csv.gz"]
     assert sorted(os.listdir(os.path.join(root, "locationid=2", "year=2024"))) == before
     nothing = spark.createDataFrame([("X", "9", "2024", "2024")], manifest.schema)
     assert scan_archive(spark, root, nothing).count() == 0
@@ -87,3 +92,11 @@ def test_csv_round_trip(spark, tmp_dir):
     with pytest.raises(Exception):
         write_csv(df, path, mode="errorifexists")
     assert scan_csv(spark, path).where(F.col("id") == 1).count() == 1
+
+
+def test_csv_keeps_microseconds(spark, tmp_dir):
+    df = spark.sql("SELECT timestamp'2025-01-01 10:00:00.123456' AS timestamp, 1.5D AS PM2_5")
+    write_csv(df, os.path.join(tmp_dir, "a"))
+    export_ordered_csv(df, os.path.join(tmp_dir, "b"), ["timestamp"])
+    for name in "ab":
+        assert scan_csv(spark, os.path.join(tmp_dir, name), df.schema).collect() == df.collect()

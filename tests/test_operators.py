@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from haze.operators.clean import cast_readings, drop_incomplete, null_sentinels
 from haze.operators.reshape import union_by_name
-from haze.plans.views import WORST_REGION_SQL, sql_over_views
+from haze.plans.views import sql_over_views
 from haze.sources.files import export_predictions_parquet
 from haze.sources.vendor import prepare_vendor_readings, scan_vendor_csv, select_metrics
 
@@ -56,7 +56,10 @@ def test_sentinels_incomplete_and_casts(spark):
 
 def test_sql_over_views(spark):
     df = spark.createDataFrame([("A", 1.0), ("A", 3.0), ("B", 2.0)], "region string, avg_pm25_24h double")
-    rows = sql_over_views(spark, WORST_REGION_SQL, avg_pm25_windowed=df).collect()
+    df.limit(0).createOrReplaceTempView("means")  # the session's own view of that name stays
+    query = "SELECT region, max(avg_pm25_24h) AS worst FROM {means} GROUP BY region ORDER BY worst DESC"
+    rows = sql_over_views(spark, query, means=df).collect()
+    assert spark.table("means").count() == 0
     assert [tuple(r) for r in rows] == [("A", 3.0), ("B", 2.0)]
 
 
