@@ -22,32 +22,35 @@ def lag_and_rate(df: DataFrame, col: str = "PM2_5", by=("region",), bucket_secon
     return x.fillna({lag: 0.0, rate: 0.0})
 
 
-def engineer_features(
-    wide: DataFrame,
-    cols=MEASURES,
-    outliers: str = "replace",
-    k: float = 3.0,
-    by=("region",),
-    bucket_seconds: int = DAY_SECONDS,
-    materialize_input: bool = True,
-) -> DataFrame:
-    """Wide readings to the feature table; the step order matters.
+def clean_features(wide: DataFrame, cols=MEASURES, outliers: str = "replace", k: float = 3.0, materialize_input: bool = True) -> DataFrame:
+    """The feature table without the lag and its rate, for analyses that need no order of rows.
 
     1. NULL measures become the column mean; 2. values outside m +/- k*s are
     replaced by m (``outliers="replace"``) or clamped (``"cap"``); 3. z-scores
-    with statistics recomputed after step 2; 4. UTC date and hour; 5. previous
-    PM2.5 in the same region and its fractional change, NULLs set to 0.0.
+    with statistics recomputed after step 2; 4. UTC date and hour.
 
     The wide input is first written under the shared checkpoint folder
     (``materialize_input``), with the step 1 statistics observed during that
-    write; the second statistics pass, the lag's bucket summary and the final
-    pass then read the written table instead of recomputing its lineage.
+    write; later passes read the written table instead of recomputing its lineage.
     """
     stats = None
     if materialize_input:
         wide, stats = materialize_observed(wide, stats_exprs(cols), "wide")
     step = replace_outliers if outliers == "replace" else cap_outliers
-    bounded = step(wide, cols, k, stats)
-    z = zscore(bounded, cols)
-    cal = add_calendar_parts(z)
-    return lag_and_rate(cal, "PM2_5", by=by, bucket_seconds=bucket_seconds).select(*FEATURE_COLUMNS)
+    return add_calendar_parts(zscore(step(wide, cols, k, stats), cols))
+
+
+def engineer_features(
+    wide: DataFrame,
+    cols=MEASURES,
+    outliers: str = "replace",
+    k: float = 3.0,
+    by=("region",),
+    bucket_seconds: int = DAY_SECONDS,
+    materialize_input: bool = True,
+) -> DataFrame:
+    """Wide readings to the feature table: ``clean_features``, then the previous PM2.5
+    in the same region and its fractional change, NULLs set to 0.0.
+    """
+    cleaned = clean_features(wide, cols, outliers, k, materialize_input)
+    return lag_and_rate(cleaned, "PM2_5", by=by, bucket_seconds=bucket_seconds).select(*FEATURE_COLUMNS)

@@ -10,14 +10,15 @@ in ``haze.plans.sql``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haze.functions.calendar import add_calendar_parts
+from haze.functions.calendar import add_calendar_parts, utc_date
 from haze.operators import analysis as A
 from haze.operators import clean as C
 from haze.operators.reshape import unpivot_readings as unpivot_wide
 from haze.operators.sequence import lag_feature as global_lag
 from haze.plans.features import engineer_features as build_features
-from haze.plans.features import lag_and_rate
+from haze.plans.features import clean_features, lag_and_rate
 from haze.plans.tables import output_path, sink_wide, table
+from haze.plans.views import sql_over_views
 from haze.sources.files import export_predictions_parquet, write_csv
 from haze.sources.sink import uncommitted_sink_files as loose_files
 
@@ -27,6 +28,11 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(sink_wide(spark, data_dir))
 
 
+def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The committed sink readings cleaned as for the feature table, without the lag."""
+    return clean_features(sink_wide(spark, data_dir))
+
+
 def classify_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """AQI category of every raw wide reading, before imputation."""
     return A.with_aqi(sink_wide(spark, data_dir)).select("timestamp", "region", "PM2_5", "AQI_Category")
@@ -79,62 +85,62 @@ def capped_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means of the cleaned measures over all regions."""
-    return A.daily_averages(features(spark, data_dir))
+    return A.daily_averages(cleaned(spark, data_dir))
 
 
 def hourly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means of the cleaned measures over all regions."""
-    return A.hourly_averages(features(spark, data_dir))
+    return A.hourly_averages(cleaned(spark, data_dir))
 
 
 def daily_region_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means of the cleaned measures per region."""
-    return A.daily_averages(features(spark, data_dir), by=("region",))
+    return A.daily_averages(cleaned(spark, data_dir), by=("region",))
 
 
 def hourly_region_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means of the cleaned measures per region."""
-    return A.hourly_averages(features(spark, data_dir), by=("region",))
+    return A.hourly_averages(cleaned(spark, data_dir), by=("region",))
 
 
 def aqi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows per region and AQI category."""
-    return A.aqi_summary(features(spark, data_dir))
+    return A.aqi_summary(cleaned(spark, data_dir))
 
 
 def aqi_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of feature rows per AQI category."""
-    return A.aqi_proportions(features(spark, data_dir))
+    return A.aqi_proportions(cleaned(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson matrix of the three measures over the feature table."""
-    return A.correlation_matrix(features(spark, data_dir))
+    return A.correlation_matrix(cleaned(spark, data_dir))
 
 
 def correlation_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson matrix of the three measures within each region."""
-    return A.correlation_matrix(features(spark, data_dir), by=("region",))
+    return A.correlation_matrix(cleaned(spark, data_dir), by=("region",))
 
 
 def peak_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest PM2.5 readings."""
-    return A.peak_intervals(features(spark, data_dir))
+    return A.peak_intervals(cleaned(spark, data_dir))
 
 
 def peak_intervals_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest PM2.5 readings within each region."""
-    return A.peak_intervals_by_region(features(spark, data_dir))
+    return A.peak_intervals_by_region(cleaned(spark, data_dir))
 
 
 def spike_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with PM2.5 above 100."""
-    return A.spike_events(features(spark, data_dir))
+    return A.spike_events(cleaned(spark, data_dir))
 
 
 def daily_spike_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spikes per region and day with the day's highest reading."""
-    return A.daily_spike_counts(features(spark, data_dir))
+    return A.daily_spike_counts(cleaned(spark, data_dir))
 
 
 def dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,22 +187,29 @@ def region_lag_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_mean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean PM2.5 of each reading and the 23 before it in its region."""
-    return A.rolling_rows(features(spark, data_dir))
+    return A.rolling_rows(cleaned(spark, data_dir))
+
+
+def rolling_mean_rows_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and UTC date, the highest 24-reading mean, for the trend view."""
+    rolling = rolling_mean_rows(spark, data_dir).withColumn("date", utc_date("timestamp"))
+    query = "SELECT region, date, max(avg_pm25_24h) AS max_avg_pm25_24h FROM {rolling} GROUP BY region, date"
+    return sql_over_views(spark, query, rolling=rolling)
 
 
 def rolling_mean_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean PM2.5 over the 24 hours ending at each reading, per region."""
-    return A.rolling_time(features(spark, data_dir))
+    return A.rolling_time(cleaned(spark, data_dir))
 
 
 def worst_rolling_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's highest 24-reading rolling mean, worst first."""
-    return A.highest_rolling_average(A.rolling_rows(features(spark, data_dir)))
+    return A.highest_rolling_average(A.rolling_rows(cleaned(spark, data_dir)))
 
 
 def worst_rolling_pm25_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's highest 24-hour rolling mean, worst first."""
-    return A.highest_rolling_average(A.rolling_time(features(spark, data_dir)))
+    return A.highest_rolling_average(A.rolling_time(cleaned(spark, data_dir)))
 
 
 def neighbor_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -250,6 +250,11 @@ FROM features"""
 
 #: 24-row rolling mean per region.
 ROLLING_MEAN_ROWS_SQL = SINK_FEATURES + _ROWS
+#: Highest 24-row rolling mean per region and date.
+ROLLING_MEAN_ROWS_BY_DAY_SQL = (
+    SINK_FEATURES
+    + f"SELECT region, CAST(timestamp AS DATE) AS date, max(avg_pm25_24h) AS max_avg_pm25_24h FROM ({_ROWS}) GROUP BY ALL"
+)
 #: 24-hour rolling mean per region.
 ROLLING_MEAN_TIME_SQL = SINK_FEATURES + _TIME
 #: Worst 24-row rolling mean per region.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from haze.operators.clean import cast_readings, drop_incomplete, null_sentinels
 from haze.operators.reshape import union_by_name
+from haze.plans.sink_queries import daily_averages
 from haze.plans.views import sql_over_views
 from haze.sources.files import export_predictions_parquet
 from haze.sources.vendor import prepare_vendor_readings, scan_vendor_csv, select_metrics
@@ -78,3 +79,8 @@ def test_union_by_name_needs_input_and_fills_missing_columns(spark):
     assert sorted(map(tuple, union_by_name([a, b]).collect()), key=str) == [(1, "x"), (2, None)]
     with pytest.raises(ValueError):
         union_by_name([])
+
+
+def test_averages_need_no_join(spark, sf01):
+    plan = daily_averages(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "Join" not in plan and "Window" not in plan
