@@ -24,7 +24,7 @@ LENGTH, END_OF_TEXT = 1024, 2
 #: A sequence filled to this share is final; partitions per task of the next round.
 FULL, MERGED = 0.99, 8
 PACKED_AT_ONCE = 200_000
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -56,7 +56,7 @@ def _encode(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.Record
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_OF_TEXT).astype("<u4")
+            ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_OF_TEXT], "<u4")
             first = len(ids) % LENGTH or LENGTH
             bounds = [0, *range(first, len(ids) + 1, LENGTH)]
             rows += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
