@@ -36,16 +36,22 @@ def delete_repeated_blocks(documents: DataFrame, id_col: str = "doc_id", text_co
     A column ``removed_words`` is replaced.
     """
     documents = documents.drop("removed_words")
-    texts = documents.select(F.col(id_col).cast("long").alias("__id"), F.col(text_col).alias("text")).where("__id is not null")
-    lines = materialize(texts.mapInArrow(_kept_lines, "id long, line long, part int"), "lines")
+    doc_id = F.col(id_col).cast("long")
+    named = documents.where(F.col(id_col).isNotNull())
+    lines = named.select(doc_id.alias("__id"), F.col(text_col).alias("text")).mapInArrow(_kept_lines, "id long, line long, part int")
+    lines = materialize(lines, "lines")
     first = lines.groupBy("line").agg(F.min(F.struct("id", "part")).alias("first"), F.max("id").alias("last")).where("last > first.id")
-    pairs = lines.join(first.select("line", "first"), "line").where("id > first.id").select("id", F.col("first.id").alias("earlier"), F.col("first.part").alias("part")).distinct()
-    part = F.array_join(F.slice(words(F.col("text")), F.col("part") * PART_WORDS + 1, F.lit(PART_WORDS + PART_OVERLAP)), " ")
-    parts = pairs.join(texts.withColumnRenamed("__id", "earlier"), "earlier").select("id", F.struct("earlier", "part", part.alias("words")).alias("part"))
-    found = parts.groupBy(F.col("id").alias("__id")).agg(F.collect_list("part").alias("__parts"))
-    joined = documents.withColumn("__id", F.col(id_col).cast("long")).join(found, "__id", "left").drop("__id")
-    schema = documents.select("*", F.lit(0).cast("long").alias("removed_words")).schema
-    return joined.mapInArrow(lambda batches: _without_blocks(batches, text_col), schema)
+    pairs = lines.join(first.select("line", "first"), "line").where("id > first.id")
+    pairs = pairs.select(F.col("id").alias("__id"), F.col("first.id").alias("__earlier"), F.col("first.part").alias("__part")).distinct()
+    # Both joins take the documents by id, under the same names, so that they share one shuffle.
+    part = F.array_join(F.slice(words(F.col(text_col)), F.col("__part") * PART_WORDS + 1, F.lit(PART_WORDS + PART_OVERLAP)), " ")
+    parts = named.join(pairs, doc_id == F.col("__earlier")).select("__id", F.struct(F.col("__earlier").alias("earlier"), F.col("__part").alias("part"), part.alias("words")).alias("part"))
+    found = parts.groupBy("__id").agg(F.collect_list("part").alias("__parts"))
+    joined = named.join(found, doc_id == F.col("__id"), "left").drop("__id")
+    none = F.lit(0).cast("long").alias("removed_words")
+    schema = documents.select("*", none).schema
+    nameless = documents.where(F.col(id_col).isNull()).select("*", none)
+    return joined.mapInArrow(lambda batches: _without_blocks(batches, text_col), schema).union(nameless)
 
 
 def _kept_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
