@@ -204,3 +204,38 @@ def reading_quality(wide: DataFrame, cols=MEASURES, by=("region",)) -> DataFrame
     aggs += [F.count_if(F.col(c).isNull()).alias("missing_" + c) for c in cols]
     aggs += [F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp")]
     return wide.groupBy(*by).agg(*aggs)
+
+
+def rising_intervals(neighbor_rows: DataFrame, col: str = "PM2_5", least: int = 3) -> DataFrame:
+    """Longest runs of at least ``least`` successive readings in a region, each above the one before.
+
+    Runs are first found within a day.  Those that go on over midnight, at most
+    two for each region and day, are then joined, so no task orders all
+    readings of a region.  Takes the rows of ``neighbors``.
+    """
+    value, order = F.col(col), "timestamp"
+    rows = neighbor_rows.select(
+        "region",
+        order,
+        value.alias("value"),
+        F.coalesce(F.col(col + "_prev") < value, F.lit(False)).alias("rises"),
+        F.coalesce(value < F.col(col + "_next"), F.lit(False)).alias("goes_on"),
+        F.floor(F.unix_seconds(order) / DAY_SECONDS).alias("day"),
+    ).where("rises or goes_on")
+    run = F.sum((~F.col("rises")).cast("int"))
+    ends = [F.min(F.struct(order, "value", "rises")).alias("first"), F.max(F.struct(order, "value", "goes_on")).alias("last")]
+    within = rows.withColumn("run", run.over(Window.partitionBy("region", "day").orderBy(order)))
+    parts = within.groupBy("region", "day", "run").agg(*ends, F.count(F.lit(1)).alias("readings"))
+    cut = F.col("first.rises") | F.col("last.goes_on")
+    chain = F.sum((~F.col("first.rises")).cast("int")).over(Window.partitionBy("region").orderBy("first"))
+    joined = parts.where(cut).withColumn("chain", chain).groupBy("region", "chain")
+    joined = joined.agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("readings").alias("readings"))
+    columns = ["region", "first", "last", "readings"]
+    return parts.where(~cut).select(*columns).unionByName(joined.select(*columns)).where(F.col("readings") >= least).select(
+        "region",
+        F.col("first.timestamp").alias("start_time"),
+        F.col("last.timestamp").alias("end_time"),
+        "readings",
+        F.col("first.value").alias(f"start_{col}"),
+        F.col("last.value").alias(f"end_{col}"),
+    )

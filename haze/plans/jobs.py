@@ -86,3 +86,16 @@ def forecast_pm25(features: DataFrame, out_dir: str, trees=M.TREE_GRID, depths=M
     metrics = A.regression_metrics(scored)
     write_csv(metrics, f"{out_dir}/metrics")
     return metrics
+
+
+def build_scored_report(features: DataFrame, out_dir: str) -> DataFrame:
+    """The dashboard report with predictions for readings that the forest was not trained on.
+
+    A hash of the key decides which fifth of the readings is scored; the others
+    have a NULL ``PM2_5_pred``.  Writes what ``build_dashboard_report`` does.
+    """
+    features = materialize(features, "scored-input")
+    rows = M.hash_split(M.assemble_features(features))
+    part = lambda name: materialize(rows.where(F.col("split") == name).drop("split"), name)
+    scored = M.predict(M.fit_forest(part("train")), part("test"))
+    return build_dashboard_report(A.attach_predictions(A.with_aqi(features), scored), out_dir)

@@ -20,6 +20,7 @@ from haze.plans.features import clean_features, lag_and_rate
 from haze.plans.tables import output_path, sink_wide, table
 from haze.plans.views import sql_over_views
 from haze.sources.files import export_predictions_parquet, write_csv
+from haze.sources.sink import compact_sink, read_compacted_sink
 from haze.sources.sink import uncommitted_sink_files as loose_files
 
 
@@ -250,3 +251,15 @@ def regression_metrics_by_region(spark: SparkSession, data_dir: str) -> DataFram
 def sink_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region: committed readings, missing values per measure, first and last reading time."""
     return A.reading_quality(sink_wide(spark, data_dir))
+
+
+def rising_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals of at least three readings in which a region's PM2.5 rises from each to the next."""
+    return A.rising_intervals(A.neighbors(cleaned(spark, data_dir)))
+
+
+def compact_sink_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sink's committed rows, rewritten as few Parquet files by date and read back."""
+    path = output_path(spark, "compacted-sink")
+    compact_sink(table(spark, data_dir, "sink_readings"), path)
+    return read_compacted_sink(spark, path)

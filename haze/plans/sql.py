@@ -327,3 +327,21 @@ SELECT region, count(*) AS readings, count(*) FILTER (WHERE PM2_5 IS NULL) AS mi
   min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
 FROM ({SINK_WIDE_SQL}) GROUP BY region
 """
+
+#: Runs of at least three readings in a region, each above the one before.
+RISING_INTERVALS_SQL = (
+    SINK_FEATURES
+    + """SELECT region, min(timestamp) AS start_time, max(timestamp) AS end_time, count(*) AS readings,
+  min(PM2_5) AS start_PM2_5, max(PM2_5) AS end_PM2_5
+FROM (SELECT *, sum(starts) OVER (PARTITION BY region ORDER BY timestamp) AS run
+      FROM (SELECT region, timestamp, PM2_5,
+              CASE WHEN PM2_5 > lag(PM2_5) OVER (PARTITION BY region ORDER BY timestamp) THEN 0 ELSE 1 END AS starts
+            FROM features))
+GROUP BY region, run HAVING count(*) >= 3"""
+)
+
+#: Committed sink rows as they are, with their UTC date.
+COMPACT_SINK_READINGS_SQL = """
+SELECT timestamp, region, PM2_5, temperature, humidity, CAST(timezone('UTC', timestamp) AS DATE) AS date
+FROM sink_readings WHERE committed
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from haze.functions.calendar import utc_date
 from haze.functions.parsing import nan_to_null
 from haze.sources.files import CSV_TEXT_EXACT
 from haze.schemas import KEY, MEASURES, WIDE_SCHEMA
@@ -66,3 +67,21 @@ def uncommitted_sink_files(sink: DataFrame) -> DataFrame:
     return rows.join(fresh, "sink_file", "left").select(
         "sink_file", "rows", F.coalesce("new_keys", F.lit(0)).cast("long").alias("new_keys")
     )
+
+
+def compact_sink(sink: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Writes the committed rows of ``sink`` unchanged as Parquet by UTC date into the new folder ``path``.
+
+    A date has one file, or one for each ``rows_per_file`` rows if it has more.
+    """
+    kept = sink.where(F.col("committed")).select(*KEY, *MEASURES, utc_date("timestamp").alias("date"))
+    files = kept.groupBy(F.col("date").alias("__date")).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("__files"))
+    dealt = kept.join(files, F.col("date").eqNullSafe(F.col("__date")))
+    part = F.pmod(F.xxhash64(*KEY, *MEASURES), F.col("__files")).alias("__part")
+    dealt.select(*kept.columns, part).repartition("date", "__part").drop("__part").write.partitionBy("date").parquet(path)
+
+
+def read_compacted_sink(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``compact_sink`` wrote."""
+    schema = T.StructType([*WIDE_SCHEMA.fields, T.StructField("date", T.DateType())])
+    return spark.read.schema(schema).parquet(path)

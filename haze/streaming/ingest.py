@@ -24,15 +24,18 @@ from haze.sources.files import CSV_TEXT_EXACT
 from haze.sources.sink import SINK_TIMESTAMP_FORMAT
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_trigger: int = 1, fmt: str = "text", **options) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, files_per_trigger: int | None = 1, fmt: str = "text", **options) -> DataFrame:
     """Unbounded ``value`` lines from the files landing in ``path``.
 
     Other sources (for example ``fmt="socket"`` with host and port options)
-    are passed through; they must yield one ``value`` string column.
+    are passed through; they must yield one ``value`` string column.  Without
+    ``files_per_trigger`` a micro-batch takes all files that are there.
     """
     reader = spark.readStream.format(fmt)
     if fmt == "text":
-        reader = reader.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+        reader = reader.schema(LINE_SCHEMA)
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load(path)
