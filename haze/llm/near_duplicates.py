@@ -175,10 +175,10 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _alike_in_full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that connect the sets of each family that share enough shingles."""
     for table, bounds in sorted_groups(batches, ["family", "cell"]):
-        node, raw, links = table["node"].to_numpy(), table["shingles"].to_pylist(), []
+        node, links = table["node"].to_numpy(), []
         for a, b in zip(bounds[:-1], bounds[1:]):
             if b - a > 1:
-                alike = _sharing([np.frombuffer(x, np.uint64) for x in raw[a:b]])
+                alike = _sharing([np.frombuffer(x, np.uint64) for x in table["shingles"].slice(a, b - a).to_pylist()])
                 links += [(np.full(len(x), node[a + i]), node[a + x]) for i, x in spanning_links(np.arange(b - a), alike)]
         yield _link_batch(links)
 

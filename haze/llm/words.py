@@ -21,7 +21,7 @@ _powers: dict[str, np.ndarray] = {}
 def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n of an odd base and of its inverse modulo 2^64."""
     if len(_powers.get("up", ())) <= n:
-        size = max(n + 1, 1 << 20)
+        size = max(n + 1, 1 << 18)
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
             table = np.full(size, base, np.uint64)
             table[0] = 1
