@@ -1,30 +1,29 @@
 """Removal of passages that an earlier document already has.
 
-A line is a run of sixteen words, wherever it starts, so that a passage is found
-however its text is broken.  From every 32 lines in a row the one with the
-smallest hash is kept; any 47 words that two documents share thus share a kept
-line.  Each kept line leads to the first document that has it, and only such pairs
-are aligned: patience diff takes the lines that occur once in both as anchors,
-keeps the longest chain of them in order, and extends it word by word.  Common
-blocks of at least fifty words are deleted from the later document.
+A block is a run of fifty words, wherever it starts, so that a passage is found
+however its text is broken.  A word goes if a block around it stands in a document
+with a smaller id, whichever one that is.
+
+Few blocks need to be compared.  A line is a run of sixteen words, and each block is
+filed under the line with the smallest hash among its first 32.  Equal blocks are
+filed under equal lines, so only blocks whose line several documents have are
+looked up, each by its own hash.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haze.llm.batches import text_slices
-from haze.llm.text import words
-from haze.llm.words import sequence_hashes, split_words
+from haze.llm.words import Words, distinct_sets, mix, sequence_hashes, split_words
 from haze.session import materialize
 
 LINE_WORDS, KEPT_OF, BLOCK_WORDS = 16, 32, 50
-#: An earlier document is read in parts of so many words, each with so many of the next part.
-PART_WORDS, PART_OVERLAP = 2000, 200
 
 
 def delete_repeated_blocks(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -38,121 +37,106 @@ def delete_repeated_blocks(documents: DataFrame, id_col: str = "doc_id", text_co
     documents = documents.drop("removed_words")
     doc_id = F.col(id_col).cast("long")
     named = documents.where(F.col(id_col).isNotNull())
-    lines = named.select(doc_id.alias("__id"), F.col(text_col).alias("text")).mapInArrow(_kept_lines, "id long, line long, part int")
+    lines = named.select(doc_id.alias("__id"), F.col(text_col).alias("text")).mapInArrow(_kept_lines, "id long, hash long")
     lines = materialize(lines, "lines")
-    first = lines.groupBy("line").agg(F.min(F.struct("id", "part")).alias("first"), F.max("id").alias("last")).where("last > first.id")
-    pairs = lines.join(first.select("line", "first"), "line").where("id > first.id")
-    pairs = pairs.select(F.col("id").alias("__id"), F.col("first.id").alias("__earlier"), F.col("first.part").alias("__part")).distinct()
-    # Both joins take the documents by id, under the same names, so that they share one shuffle.
-    part = F.array_join(F.slice(words(F.col(text_col)), F.col("__part") * PART_WORDS + 1, F.lit(PART_WORDS + PART_OVERLAP)), " ")
-    parts = named.join(pairs, doc_id == F.col("__earlier")).select("__id", F.struct(F.col("__earlier").alias("earlier"), F.col("__part").alias("part"), part.alias("words")).alias("part"))
-    found = parts.groupBy("__id").agg(F.collect_list("part").alias("__parts"))
-    joined = named.join(found, doc_id == F.col("__id"), "left").drop("__id")
+    several = lines.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("last > first")
+    shared = _by_document(lines.join(several.select("hash"), "hash"))
+    # Both joins take the documents by id, with all columns, so that they share one shuffle.
+    blocks = named.join(shared, doc_id == F.col("__id")).mapInArrow(lambda batches: _shared_blocks(batches, text_col), "id long, hash long")
+    repeated = _by_document(blocks.withColumn("first", F.min("id").over(Window.partitionBy("hash"))).where("id > first"))
+    joined = named.join(repeated, doc_id == F.col("__id"), "left").drop("__id")
     none = F.lit(0).cast("long").alias("removed_words")
     schema = documents.select("*", none).schema
     nameless = documents.where(F.col(id_col).isNull()).select("*", none)
     return joined.mapInArrow(lambda batches: _without_blocks(batches, text_col), schema).union(nameless)
 
 
+def _by_document(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(F.col("id").alias("__id")).agg(F.collect_list("hash").alias("__hashes"))
+
+
+class Blocks(NamedTuple):
+    """Every block of several texts: its text, its first word there, the line it is filed under, and its hash."""
+
+    words: Words
+    text: np.ndarray
+    at: np.ndarray
+    line: np.ndarray
+    hash: np.ndarray
+
+
+def _blocks(texts: pa.Array) -> Blocks:
+    words = split_words(texts)
+    lines, bounds = sequence_hashes(words, LINE_WORDS)
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    least, span = lines.copy(), 1
+    while span < KEPT_OF:  # the minimum over so many lines, doubled each time
+        least[:-span] = np.minimum(least[:-span], least[span:])
+        span *= 2
+    last = BLOCK_WORDS - LINE_WORDS  # the line that ends with the block
+    n = max(len(lines) - last, 0)
+    start = np.flatnonzero(text[:n] == text[last : last + n])
+    whole = lines[start]
+    for line in (LINE_WORDS, 2 * LINE_WORDS, last):
+        whole = mix(whole) + lines[start + line]
+    return Blocks(words, text[start], start - bounds[text[start]], least[start], mix(whole))
+
+
+def _hash_rows(ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(hashes.view(np.int64))], ["id", "hash"])
+
+
 def _kept_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The smallest of every ``KEPT_OF`` line hashes in a row, each once, with its part of the text."""
+    """The lines that blocks are filed under, once for blocks in a row."""
     for batch in text_slices(batches, "text"):
-        hashes, bounds = sequence_hashes(split_words(batch["text"]), LINE_WORDS)
-        text = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-        least, span = hashes.copy(), 1
-        while span < KEPT_OF:  # the minimum over so many lines, doubled each time
-            least[:-span] = np.minimum(least[:-span], least[span:])
-            span *= 2
-        n = max(len(least) - KEPT_OF + 1, 0)
-        whole = text[:n] == text[len(text) - n :]
-        new = np.ones(n, bool)
-        new[1:] = (least[1:n] != least[: n - 1]) | (text[1:n] != text[: n - 1])
-        at = np.flatnonzero(whole & new)
-        ids = batch["__id"].to_numpy()[text[at]]
-        part = (at - bounds[text[at]]) // PART_WORDS
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(least[at].view(np.int64)), pa.array(part.astype(np.int32))], ["id", "line", "part"])
+        found = _blocks(batch["text"])
+        new = np.ones(len(found.line), bool)
+        new[1:] = (found.line[1:] != found.line[:-1]) | (found.text[1:] != found.text[:-1])
+        yield _hash_rows(batch["__id"].to_numpy()[found.text[new]], found.line[new])
+
+
+def _shared_blocks(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
+    """The blocks filed under one of the lines in ``__hashes``, each once for a text."""
+    for batch in text_slices(batches, text_col):
+        found = _blocks(batch[text_col])
+        filed = np.isin(found.line.view(np.int64), batch["__hashes"].flatten().to_numpy())
+        bounds = np.searchsorted(found.text[filed], np.arange(batch.num_rows + 1))
+        hashes, bounds = distinct_sets(found.hash[filed], bounds)
+        yield _hash_rows(np.repeat(batch["__id"].to_numpy(), np.diff(bounds)), hashes)
 
 
 def _without_blocks(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, parts = batch[text_col].to_pylist(), batch["__parts"]
-        removed = np.zeros(batch.num_rows, np.int64)
-        for i in np.flatnonzero(parts.is_valid().to_numpy(zero_copy_only=False)):
-            found = sorted(parts[int(i)].as_py(), key=lambda p: (p["earlier"], p["part"]))
-            if texts[i]:
-                texts[i], removed[i] = delete_blocks(texts[i], [p["words"] for p in found])
-        columns = [pa.array(texts, pa.string()) if name == text_col else batch[name] for name in batch.schema.names if name != "__parts"]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], [*[n for n in batch.schema.names if n != "__parts"], "removed_words"])
-
-
-def delete_blocks(text: str, earlier: list[str]) -> tuple[str, int]:
-    """``text`` without the blocks it shares with the ``earlier`` texts, and the number of words removed."""
-    all_words = split_words(pa.array([text, *earlier]))
-    lines, bounds = sequence_hashes(all_words, LINE_WORDS)
-    own, own_lines = all_words.hash[: all_words.first[1]], lines[: bounds[1]]
-    gone = np.zeros(len(own) + 1, bool)
-    for k in range(1, len(earlier) + 1):
-        other = all_words.hash[all_words.first[k] : all_words.first[k + 1]]
-        for a, b in common_blocks(own, own_lines, other, lines[bounds[k] : bounds[k + 1]]):
-            gone[a:b] = True
-    if not gone.any():
-        return text, 0
-    edges = np.flatnonzero(gone[1:] != gone[:-1]) + 1
-    edges = np.concatenate([[0], edges]) if gone[0] else edges
-    raw, kept, at = text.encode(), [], 0
-    starts = np.append(all_words.start[: len(own)], len(raw))
-    for a, b in edges.reshape(-1, 2):
-        kept.append(raw[at : starts[a]])
-        at = starts[b]
-    return b"".join([*kept, raw[at:]]).decode(), int(gone.sum())
-
-
-def common_blocks(own, own_lines, other, other_lines) -> list[tuple[int, int]]:
-    """Blocks of at least ``BLOCK_WORDS`` words of ``own`` that ``other`` has too.
-
-    First those on the longest chain of lines that are unique in both, then
-    what lines are still common.
-    """
-    blocks: list[tuple[int, int]] = []
-    done = np.zeros(len(own_lines), bool)
-    values, at, count = np.unique(other_lines, return_index=True, return_counts=True)
-    place = np.searchsorted(values, own_lines).clip(max=max(len(values) - 1, 0))
-    shared = np.flatnonzero(values[place] == own_lines) if len(values) else np.zeros(0, int)
-    if not len(shared):
-        return blocks
-    _, back, own_count = np.unique(own_lines[shared], return_inverse=True, return_counts=True)
-    unique = shared[(own_count[back] == 1) & (count[place[shared]] == 1)]
-    for i in [*_longest_chain(unique, at[place[unique]]), *shared.tolist()]:
-        if not done[i]:
-            j = int(at[place[i]])
-            a = i - _equal_run(own[:i][::-1], other[:j][::-1])
-            b = i + _equal_run(own[i:], other[j:])
-            done[a:b] = True
-            if b - a >= BLOCK_WORDS:
-                blocks.append((a, b))
-    return blocks
-
-
-def _longest_chain(own: np.ndarray, other: np.ndarray) -> list[int]:
-    """The longest chain of pairs that rises in both, by patience sorting."""
-    tops, at, before = [], [], [-1] * len(own)
-    for i, place in enumerate(other.tolist()):
-        pile = bisect_left(tops, place)
-        before[i] = at[pile - 1] if pile else -1
-        tops[pile : pile + 1], at[pile : pile + 1] = [place], [i]
-    chain, i = [], at[-1] if at else -1
-    while i >= 0:
-        chain.append(int(own[i]))
-        i = before[i]
-    return chain[::-1]
-
-
-def _equal_run(a: np.ndarray, b: np.ndarray) -> int:
-    n = min(len(a), len(b))
-    at, step = 0, 64
-    while at < n:
-        differ = np.flatnonzero(a[at : min(n, at + step)] != b[at : min(n, at + step)])
-        if len(differ):
-            return at + int(differ[0])
-        at, step = at + step, step * 4
-    return n
+    for batch in text_slices(batches, text_col):
+        repeated = batch["__hashes"]
+        changed = np.flatnonzero(repeated.is_valid().to_numpy(zero_copy_only=False))
+        texts, removed = batch[text_col], np.zeros(batch.num_rows, np.int64)
+        if len(changed):
+            some = texts.take(pa.array(changed))
+            new, removed[changed] = delete_blocks(some, repeated.take(pa.array(changed)))
+            texts = pc.replace_with_mask(texts, repeated.is_valid(), pa.array(new, texts.type))
+        names = [n for n in batch.schema.names if n != "__hashes"]
+        yield pa.RecordBatch.from_arrays([*[texts if n == text_col else batch[n] for n in names], pa.array(removed)], [*names, "removed_words"])
+
+
+def delete_blocks(texts: pa.Array, repeated: pa.Array) -> tuple[list[str | None], list[int]]:
+    """``texts`` without the blocks whose hashes are in each one's ``repeated``, and the numbers of words removed."""
+    found, out, removed = _blocks(texts), texts.to_pylist(), []
+    bounds = np.searchsorted(found.text, np.arange(len(texts) + 1))
+    before = np.cumsum([0, *pc.fill_null(pc.binary_length(texts), 0).to_pylist()])
+    for i, text in enumerate(out):
+        a, b = bounds[i : i + 2]
+        at = found.at[a:b][np.isin(found.hash[a:b].view(np.int64), repeated[i].values.to_numpy())]
+        first, end = found.words.first[i : i + 2]
+        edge = np.zeros(end - first + 1, np.int64)
+        np.add.at(edge, at, 1)
+        np.add.at(edge, at + BLOCK_WORDS, -1)
+        gone = np.cumsum(edge) > 0
+        removed.append(int(gone.sum()))
+        if removed[-1]:
+            raw, kept, done = text.encode(), [], 0
+            starts = np.append(found.words.start[first:end] - before[i], len(raw))
+            for start, stop in np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2):
+                kept.append(raw[done : starts[start]])
+                done = starts[stop]
+            out[i] = b"".join([*kept, raw[done:]]).decode()
+    return out, removed

@@ -82,6 +82,20 @@ def test_repeated_passages_are_deleted_once(documents):
     assert all(got[i] == (texts[i], 0) for i in (0, 1, 2, 3, 4, 5, 6, 8, 10, 15, 16, 17))
 
 
+def test_passages_are_deleted_whichever_document_has_them(spark):
+    r = random.Random(6)
+    texts = []
+    for _ in range(10):
+        other = [_prose(r, 80, 5000) for _ in range(6)]
+        sentence = _prose(r, 45, 5000)
+        passage = f"{_prose(r, 8, 5000)} {sentence} {_prose(r, 7, 5000)}"
+        # The sentence alone, the sentence before the whole passage, and the passage again.
+        texts += [f"{other[0]} {sentence} {other[1]}", f"{other[2]} {sentence} {other[3]} {passage}", f"{other[4]} {passage} {other[5]}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.removed_words for r in line_dedup.delete_repeated_blocks(df).collect()}
+    assert got == {i: 60 if i % 3 == 2 else 0 for i in range(30)}
+
+
 def test_mix_targets():
     assert mixing.source_targets({"a": 100, "b": 100, None: 100}) == {"a": 50.0, "b": 100.0, None: 150.0}
     assert mixing.source_targets({"a": 1000, "b": 10}) == {"a": 980.0, "b": 30.0}
