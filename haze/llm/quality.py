@@ -28,8 +28,8 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 #: A distance says something from so many characters and words on.
 LEAST_CHARS, LEAST_WORDS_FOR_COMMON = 200, 100
 MOST_KIND_DISTANCE, MOST_COMMON_DISTANCE = 0.27, 0.7
-#: A language has a reference if it has at least this share of the documents.
-LEAST_SHARE = 0.01
+#: A language has a reference from so many usable documents on, however many others there are.
+LEAST_DOCUMENTS = 10
 BINS = {"kinds": len(CHARACTER_KINDS) + 1, "common": len(COMMON_WORDS)}
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -85,13 +85,13 @@ def _shares(histogram: Column) -> Column:
     return F.transform(histogram, lambda n: n / F.greatest(total, F.lit(1)))
 
 
-def distance(shares: Column, reference: list[float]) -> Column:
+def distance(shares: Column, reference: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) of two distributions over the same bins."""
     def part(p, q):
         own = lambda x: F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0)
         return own(p) + own(q)
 
-    parts = F.zip_with(shares, F.array(*map(F.lit, reference)), part)
+    parts = F.zip_with(shares, reference, part)
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda a, b: a + b) / 2))
 
 
@@ -100,9 +100,8 @@ def language_references(counted: DataFrame, lang_col: str = "lang") -> list[dict
     usable = counted.where(~fails_counts() & F.col(lang_col).isNotNull() & (F.col("n_words") >= LEAST_WORDS_FOR_COMMON))
     bins = {f"{h}_{i}": F.avg(F.get(h, F.lit(i))) for h, n in BINS.items() for i in range(n)}
     means = usable.groupBy(lang_col).agg(F.count(F.lit(1)).alias("n"), *[v.alias(k) for k, v in bins.items()])
-    total = usable.count()
-    rows = means.where(F.col("n") >= LEAST_SHARE * total).collect()
-    return [{h: [r[k] for k in bins if k.startswith(h)] for h in BINS} for r in rows]
+    rows = means.where(F.col("n") >= LEAST_DOCUMENTS).collect()
+    return [{"lang": r[lang_col]} | {h: [r[k] for k in bins if k.startswith(h)] for h in BINS} for r in rows]
 
 
 def judge_quality(documents: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -110,12 +109,17 @@ def judge_quality(documents: DataFrame, text_col: str = "text", lang_col: str =
 
     A document fails by its counts, or by its distance to the nearest language
     reference.  A distance is null, and says nothing, for texts too short for it
-    and where no language has a reference.  Null and blank texts have no words
-    and fail.  Columns of these names are replaced.  A null language only keeps a text out of the references.
+    and where the text's own language has no reference.  Null and blank texts have
+    no words and fail.  Columns of these names are replaced.
     """
     counted = materialize(with_counts(documents, text_col).drop(text_col), "counts")
     references = language_references(counted, lang_col)
-    nearest = lambda h: F.least(*[distance(F.col(h), r[h]) for r in references], F.lit(1.0))
+    # Without common words a reference is near any text that has none, so it speaks for its own language only.
+    usual = lambda r, h: F.lit(h == "kinds" or sum(r["common"]) >= 0.5)
+    known = F.array(*[F.struct(F.lit(r["lang"]).alias("lang"), *[F.struct(F.array(*map(F.lit, r[h])).alias("shares"), usual(r, h).alias("usual")).alias(h) for h in BINS]) for r in references])
+    own = lambda r: F.col(lang_col).isNull() | (r["lang"] == F.col(lang_col))
+    fitting = lambda h: F.filter(known, lambda r: own(r) | r[h]["usual"])
+    nearest = lambda h: F.when(F.exists(known, own), F.array_min(F.transform(fitting(h), lambda r: distance(F.col(h), r[h]["shares"]))))
     none = F.lit(None).cast("double")
     kind = F.when(F.col("word_chars") >= LEAST_CHARS, nearest("kinds")) if references else none
     common = F.when(F.col("n_words") >= LEAST_WORDS_FOR_COMMON, nearest("common")) if references else none
