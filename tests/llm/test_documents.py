@@ -49,6 +49,21 @@ def test_personal_data(documents):
     assert kinds["iban"] == 1 and kinds["local_phone"] == 1
 
 
+def test_every_phone_number_of_a_list(spark):
+    # Invented phone numbers.
+    df = spark.createDataFrame([("Tel: 0604 555 80 16, 0604 555 80 17",), ("Order 0604 555 80 16, 0604 555 80 17",)], "text string")
+    assert [r[0] for r in personal_data.find_personal_data(df).select(personal_data.describe_spans(F.col("pii"))).collect()] == ["local_phone:5:19,local_phone:21:35", ""]
+
+
+def test_accounts_before_words_and_numbers(spark):
+    # Account numbers from public examples.
+    account = "DE89 3704 0044 0532 0130 00"
+    texts = [f"{account}{after}" for after in (" Please pay", " BIC COBADEFF", " 2024", " GB82 WEST 1234 5698 7654 32", "")]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [r[0] for r in personal_data.find_personal_data(df).select(personal_data.describe_spans(F.col("pii"), ("iban",))).collect()]
+    assert found == ["iban:0:27"] * 3 + ["iban:0:27,iban:28:55", "iban:0:27"]
+
+
 def test_redaction(spark):
     # An invented address.
     df = personal_data.find_personal_data(spark.createDataFrame([("é me@x.org!",), (None,)], "text string"))
