@@ -71,15 +71,15 @@ def _digit_count(match: Column, least: int, most: int) -> Column:
 
 def _context_score(before: Column) -> Column:
     """0.3 for the form alone, more after a word for phones, less after one for other numbers."""
-    near = F.right(before, F.lit(CONTEXT_CHARS))
-    return F.lit(0.3) + F.when(near.rlike(PHONE_WORDS), 0.5).otherwise(0.0) - F.when(near.rlike(OTHER_WORDS), 0.4).otherwise(0.0)
+    return F.lit(0.3) + F.when(before.rlike(PHONE_WORDS), 0.5).otherwise(0.0) - F.when(before.rlike(OTHER_WORDS), 0.4).otherwise(0.0)
 
 
 def _spans(text: Column, kind: str, pattern: str, possible: Column, confirm) -> Column:
-    """Spans of the matches of ``pattern`` that ``confirm(match, text before it)`` accepts.
+    """Spans of the matches of ``pattern`` that ``confirm(match, forty characters before it)`` accepts.
 
     The pieces between the matches give their positions.
     """
+    last = lambda *parts: F.right(F.concat(*parts), F.lit(CONTEXT_CHARS))
     pieces, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
 
@@ -87,11 +87,11 @@ def _spans(text: Column, kind: str, pattern: str, possible: Column, confirm) ->
         start = state["at"] + F.length(pair["piece"])
         end = start + F.length(pair["match"])
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
-        found = F.when(confirm(pair["match"], pair["piece"]), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), found.alias("spans"))
+        found = F.when(confirm(pair["match"], last(state["before"], pair["piece"])), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), last(state["before"], pair["piece"], pair["match"]).alias("before"), found.alias("spans"))
 
     pairs = F.filter(F.arrays_zip(pieces.alias("piece"), matches.alias("match")), lambda p: p["match"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("spans"))
     return F.when(possible, F.aggregate(pairs, start, step, lambda state: state["spans"])).otherwise(none)
 
 
