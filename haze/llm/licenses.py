@@ -1,8 +1,9 @@
-"""Licence notices in texts, recognised by how well a template compresses them.
+"""Licence notices in texts, recognised by templates of their wording.
 
-Passages around telling words are compressed alone and with each template as a
-raw dictionary.  The templates that save most are compared word for word, and a
-notice counts only if its wording differs by next to nothing.
+Passages around telling words are compared word for word with every template whose
+words they have, and a notice counts only if its wording differs by next to nothing.
+How well the template explains the passage is told by the bytes it saves as a raw
+dictionary when the passage is compressed.
 """
 
 import re
@@ -39,8 +40,8 @@ NOTICES = {
 }
 TELLING = r"(?i)licen[sc]ed?\b|permission is hereby|redistribution and use"
 BEFORE, AFTER = 120, 240
-#: Templates that are compared word for word, and the share of words that may differ.
-COMPARED, MOST_DIFFERENT = 3, 0.1
+#: The share of a template's words that may differ.
+MOST_DIFFERENT = 0.1
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 FOUND = "doc_id long, start int, end int, license string, saved_bytes int, missing_words int, extra_words int"
 
@@ -50,7 +51,7 @@ def find_licenses(documents: DataFrame, notices: dict = NOTICES, id_col: str = "
 
     ``start`` and ``end`` are in characters.  Texts without a notice, empty and
     null ones give no row; repeated rows give theirs each.  Of overlapping
-    notices the one that the best template explains is reported.
+    notices the one with most words in common with its template is reported.
     """
     telling = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").rlike(TELLING))
     templates = tuple((name, text) for name, texts in notices.items() for text in texts)
@@ -65,15 +66,22 @@ def _find(batches: Iterator[pa.RecordBatch], templates: tuple) -> Iterator[pa.Re
 
 
 @lru_cache(maxsize=4)
-def _compressors(templates: tuple) -> tuple:
-    plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-    raw = lambda text: zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return plain, [zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=raw(text)) for _, text in templates]
+def _wanted(templates: tuple) -> list[tuple[list[str], frozenset]]:
+    """The words of every template, in order and as a set."""
+    words = [_WORD.findall(text.lower()) for _, text in templates]
+    return [(w, frozenset(w)) for w in words]
+
+
+@lru_cache(maxsize=4096)
+def _compressor(text: str | None = None) -> zstandard.ZstdCompressor:
+    if text is None:
+        return zstandard.ZstdCompressor(level=3, write_content_size=False)
+    raw = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=raw)
 
 
 def notices_in(text: str, templates: tuple) -> list[tuple]:
     """``start, end, name, saved bytes, missing words, extra words`` of every notice in ``text``."""
-    plain, with_template = _compressors(templates)
     blocks: list[list[int]] = []
     for m in re.finditer(TELLING, text):
         a, b = max(0, m.start() - BEFORE), min(len(text), m.end() + AFTER)
@@ -84,17 +92,17 @@ def notices_in(text: str, templates: tuple) -> list[tuple]:
     found = []
     for a, b in blocks:
         raw = text[a:b].lower().encode()
-        alone = len(plain.compress(raw))
-        saved = sorted(((alone - len(c.compress(raw)), k) for k, c in enumerate(with_template)), key=lambda s: (-s[0], s[1]))
         words = [(m.start() + a, m.end() + a, m[0].lower()) for m in _WORD.finditer(text[a:b])]
+        here, plain_words = {w[2] for w in words}, [w[2] for w in words]
         confirmed = []
-        for gain, k in saved[:COMPARED]:
-            wanted = _WORD.findall(templates[k][1].lower())
-            for first, last, missing, extra in _wordings(wanted, [w[2] for w in words]):
-                confirmed.append((missing + extra, -len(wanted), words[first][0], words[last][1], templates[k][0], gain, missing, extra))
-        for _, _, start, end, *rest in sorted(confirmed):
+        for (name, template), (wanted, distinct) in zip(templates, _wanted(templates)):
+            if len(distinct - here) <= MOST_DIFFERENT * len(wanted):
+                for first, last, missing, extra in _wordings(wanted, plain_words):
+                    confirmed.append((missing + extra - len(wanted), missing + extra, words[first][0], words[last][1], name, template, missing, extra))
+        for _, _, start, end, name, template, missing, extra in sorted(confirmed):
             if all(end <= f[0] or start >= f[1] for f in found):
-                found.append((start, end, *rest))
+                saved = len(_compressor().compress(raw)) - len(_compressor(template).compress(raw))
+                found.append((start, end, name, saved, missing, extra))
     return sorted(found)
 
 

@@ -88,6 +88,16 @@ def test_quality_counts(documents):
         assert not (r.base_failed and r.kept)
 
 
+def test_quality_of_a_rare_language(spark):
+    r = random.Random(3)
+    english = "the of and to in house river stone walks under green light over old small bridge".split()
+    greek = "το σπίτι είναι κοντά στο ποτάμι και ο δρόμος περνά από μικρή γέφυρα".split()
+    text = lambda some: " ".join(r.choice(some) + str(r.randrange(10)) * (r.random() < 0.02) for _ in range(150))
+    rows = [(i, text(english), "en") for i in range(2000)] + [(2000 + i, text(greek), "el") for i in range(12)] + [(3000, text(greek), "xx")]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("doc_id >= 2000").collect()
+    assert all(x.kept for x in judged) and [x.doc_id for x in judged if x.kind_distance is None] == [3000]
+
+
 def test_repeated_passages_are_deleted_once(documents):
     texts = _odd_texts()
     got = {r.doc_id: (r.text, r.removed_words) for r in line_dedup.delete_repeated_blocks(documents).collect()}
@@ -103,16 +113,6 @@ def test_passages_are_deleted_whichever_document_has_them(spark):
     for _ in range(10):
         other = [_prose(r, 80, 5000) for _ in range(6)]
         sentence = _prose(r, 45, 5000)
-def test_quality_of_a_rare_language(spark):
-    r = random.Random(3)
-    english = "the of and to in house river stone walks under green light over old small bridge".split()
-    greek = "το σπίτι είναι κοντά στο ποτάμι και ο δρόμος περνά από μικρή γέφυρα".split()
-    text = lambda some: " ".join(r.choice(some) + str(r.randrange(10)) * (r.random() < 0.02) for _ in range(150))
-    rows = [(i, text(english), "en") for i in range(2000)] + [(2000 + i, text(greek), "el") for i in range(12)] + [(3000, text(greek), "xx")]
-    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("doc_id >= 2000").collect()
-    assert all(x.kept for x in judged) and [x.doc_id for x in judged if x.kind_distance is None] == [3000]
-
-
         passage = f"{_prose(r, 8, 5000)} {sentence} {_prose(r, 7, 5000)}"
         # The sentence alone, the sentence before the whole passage, and the passage again.
         texts += [f"{other[0]} {sentence} {other[1]}", f"{other[2]} {sentence} {other[3]} {passage}", f"{other[4]} {passage} {other[5]}"]
@@ -179,6 +179,19 @@ def test_license_notices(spark):
     ]
 
 
+def test_every_notice_of_a_list():
+    templates = tuple((name, text) for name, texts in licenses.NOTICES.items() for text in texts)
+    notices = {
+        "Licensed under the Apache License, Version 2.0": "Apache-2.0",
+        "Released under the MIT License": "MIT",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0": "MPL-2.0",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+    }
+    text = ". ".join(notices)
+    assert [(text[a:b], name) for a, b, name, *_ in licenses.notices_in(text, templates)] == list(notices.items())
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     df = spark.read.parquet(f"{sf01}/documents.parquet")
     out = language.held_out()
