@@ -16,29 +16,49 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Usual wording of notices, by SPDX name.
-NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
-    "MIT": (
-        "Released under the MIT License",
-        "Licensed under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
-    ),
-    "GPL-2.0": (
-        "This work is licensed under the GNU General Public License, version 2",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
-    ),
+#: What short notices call a licence, by SPDX name.
+NAMES = {
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License", "Apache 2.0", "Apache-2.0"),
+    "MIT": ("the MIT License", "an MIT License", "MIT License", "MIT"),
+    "ISC": ("the ISC License", "ISC License", "ISC"),
+    "BSD": ("the BSD License", "a BSD License", "a BSD-style License", "BSD License"),
+    "BSD-2-Clause": ("the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License", "BSD-2-Clause"),
+    "BSD-3-Clause": ("the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License", "the Modified BSD License", "BSD-3-Clause"),
+    "MPL-2.0": ("the Mozilla Public License, v. 2.0", "the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "MPL 2.0", "MPL-2.0"),
+    "EPL-2.0": ("the Eclipse Public License, version 2.0", "the Eclipse Public License v. 2.0", "the Eclipse Public License 2.0", "EPL-2.0"),
+    "Unlicense": ("the Unlicense",),
+    "CC0-1.0": ("CC0 1.0", "CC0", "CC0-1.0", "the CC0 1.0 Universal License", "the Creative Commons Zero License", "the Creative Commons CC0 License"),
+}
+for _short, _long, _versions in (("GPL", "General", "23"), ("LGPL", "Lesser General", ("2.1", "3")), ("LGPL", "Library General", "2"), ("AGPL", "Affero General", "3")):
+    for _v in _versions:
+        _full = _v if "." in _v else f"{_v}.0"
+        _names = [f"the GNU {_long} Public License{between}{v}" for v in {_v: 0, _full: 0} for between in (", version ", " v", " ")]
+        _names += [f"{the}{gnu}{_short}{between}{v}" for the in ("", "the ") for gnu in ("", "GNU ") for v in {_v: 0, _full: 0} for between in (" version ", " v", "v", " ", "-")]
+        NAMES[f"{_short}-{_full}"] = (*NAMES.get(f"{_short}-{_full}", ()), *_names)
+for _short, _long in (("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-NC", "-NonCommercial"), ("BY-ND", "-NoDerivatives"), ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", "-NonCommercial-NoDerivatives")):
+    for _v, _kind in (("4.0", "International"), ("3.0", "Unported")):
+        _names = [f"{the} Creative Commons Attribution{_long} {_v} {kind}License" for the in ("a", "the") for kind in (f"{_kind} ", "")]
+        NAMES[f"CC-{_short}-{_v}"] = (f"CC {_short} {_v}", f"CC-{_short}-{_v}", *_names)
+#: What stands before the name; the longest wording that fits is reported.
+OPENINGS = ("under", "licensed under", "released under", "distributed under", "available under", "this work is licensed under", "under the terms of", "subject to the terms of", "SPDX-License-Identifier:", "License:")
+#: Names of other things too, which count only after a clearer opening.
+AMBIGUOUS = ("under MIT", "under ISC")
+_PUBLISHED = "under the terms of the GNU {} Public License as published by the Free Software Foundation{} either version {} of the License"
+#: Wording of long notices, by SPDX name.
+LONG_NOTICES = {
+    "MIT": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
-    "MPL-2.0": ("subject to the terms of the Mozilla Public License, v. 2.0",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0", "Licensed under a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "GPL-2.0": (_PUBLISHED.format("General", ";", "2"),),
+    "GPL-3.0": (_PUBLISHED.format("General", ",", "3"),),
+    "LGPL-2.0": (_PUBLISHED.format("Library General", ";", "2"), _PUBLISHED.format("Lesser General", ";", "2")),
+    "LGPL-2.1": (_PUBLISHED.format("Lesser General", ";", "2.1"),),
+    "LGPL-3.0": (_PUBLISHED.format("Lesser General", ",", "3"),),
+    "AGPL-3.0": (_PUBLISHED.format("Affero General", ",", "3"),),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
 }
-TELLING = r"(?i)licen[sc]ed?\b|permission is hereby|redistribution and use"
+NOTICES = {name: (*LONG_NOTICES.get(name, ()), *(f"{o} {n}" for n in NAMES.get(name, ()) for o in OPENINGS if f"{o} {n}" not in AMBIGUOUS)) for name in {**NAMES, **LONG_NOTICES}}
+TELLING = r"(?i)licen[sc]ed?\b|permission is hereby|permission to use|redistribution and use|free and unencumbered|\b(?:under|subject to)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?(?:GNU|[AL]?GPL|MIT|ISC|BSD|MPL|EPL|CC|CC0|Apache|Unlicense)\b"
 BEFORE, AFTER = 120, 240
 #: The share of a template's words that may differ.
 MOST_DIFFERENT = 0.1

@@ -192,6 +192,19 @@ def test_every_notice_of_a_list():
     assert [(text[a:b], name) for a, b, name, *_ in licenses.notices_in(text, templates)] == list(notices.items())
 
 
+@pytest.mark.parametrize("text, name", [
+    ("This program is licensed under the GNU General Public License, version 3", "GPL-3.0"),
+    ("Licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+    ("under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License", "AGPL-3.0"),
+    ("Distributed under the ISC license", "ISC"),
+    ("Released under CC0 1.0", "CC0-1.0"),
+    ("Licensed under the 3-Clause BSD License", "BSD-3-Clause"),
+])
+def test_usual_notices(text, name):
+    templates = tuple((name, text) for name, texts in licenses.NOTICES.items() for text in texts)
+    assert [found[2] for found in licenses.notices_in(text, templates)] == [name]
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     df = spark.read.parquet(f"{sf01}/documents.parquet")
     out = language.held_out()
