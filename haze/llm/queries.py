@@ -3,7 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haze.llm import language, licenses, line_dedup, mixing, near_duplicates, packing, personal_data, quality, sharding, vector_search
+from haze.llm import (
+    fill_in_middle,
+    language,
+    licenses,
+    line_dedup,
+    merkle,
+    mixing,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    quality_classifier,
+    sharding,
+    vector_search,
+)
 from haze.llm.text import word_count
 from haze.plans.tables import table
 from haze.session import materialize
@@ -77,3 +91,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of token sequences of length 1024."""
     return packing.pack_sequences(packing.cut_pieces(table(spark, data_dir, "documents")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of two thirds of the ids."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").where(~quality_classifier.held_out())
+    classifier = quality_classifier.learn_quality(documents, labels)
+    rows = documents.select("doc_id", quality_classifier.held_out().alias("held_out"), "text")
+    return quality_classifier.score_quality(rows, classifier).drop("text")
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form, cuts and digests of the fill-in-the-middle example made from every document."""
+    stored = materialize(fill_in_middle.store_frames(table(spark, data_dir, "documents").select("doc_id", "text")), "frames")
+    return fill_in_middle.digest_examples(fill_in_middle.fill_in_middle(stored))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree by language, and whether its proof still holds.
+
+    One id in seven stands for a document whose length was changed afterwards.
+    """
+    documents = table(spark, data_dir, "documents")
+    digest = lambda n_chars: merkle.digest_values(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = documents.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), F.when(changed, digest(F.col("n_chars") + 1)).alias("changed"))
+    proven = merkle.build_manifest(materialize(leaves, "leaves"), "lang", "doc_id", "leaf")
+    folded = merkle.fold_proof(F.coalesce("changed", "leaf"), F.col("proof"))
+    rows = proven.select("doc_id", "leaf", "subroot", "root", merkle.digest_proof(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -73,3 +73,33 @@ def counts(text):
             repeats += line in seen
             seen.add(line)
     return len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text or "")), repeats, len(covered)
+
+
+def sha(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def merkle_tree(leaves):
+    """Root and, for each leaf, its siblings from the bottom up as (on the left, digest)."""
+    paths, places = [[] for _ in leaves], list(range(len(leaves)))
+    while len(leaves) > 1:
+        for i, p in enumerate(places):
+            paths[i].append((p % 2 == 1, leaves[p ^ 1] if p ^ 1 < len(leaves) else ""))
+            places[i] = p >> 1
+        leaves = [sha(*leaves[i : i + 2]) for i in range(0, len(leaves), 2)]
+    return leaves[0], paths
+
+
+def fill_in_middle(doc_id, text, seed=1):
+    """Units, form, characters of prefix and middle, and the example's text."""
+    text = text or ""
+    units = re.findall("[A-Za-z]+|[^A-Za-z]", text)
+    key = sha(f"{seed}:{'' if doc_id is None else doc_id}")
+    h = [int(key[i : i + 8], 16) for i in (0, 8, 16, 24)]
+    a, b = sorted(x % (len(units) + 1) for x in h[:2])
+    prefix, middle, suffix = "".join(units[:a]), "".join(units[a:b]), "".join(units[b:])
+    if not text or any(m in text for m in ("<P>", "<S>", "<M>")) or h[2] % 100 >= 90:
+        return len(units), "plain", None, None, text
+    if h[3] % 100 < 20:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
