@@ -2,14 +2,15 @@
 
 Every partition packs its own pieces, longest first, each into the fullest
 sequence that still has room.  Sequences that stay underfull are pieces
-themselves in the next round, on an eighth of the partitions, until one is left.
+themselves in the next round, on an eighth of the partitions.  Rounds end when one
+partition is left, or when a round has saved hardly any sequence.
 """
 
 import base64
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haze.session import materialize
+from haze.llm.batches import text_slices
+from haze.session import materialize, materialize_observed
 
 LENGTH, END_OF_TEXT = 1024, 2
+#: The one mark that a text may contain as a token of its own.
+MARKS = {"<|endoftext|>": 50256}
 #: A sequence filled to this share is final; partitions per task of the next round.
 FULL, MERGED = 0.99, 8
+#: A round that saves a smaller share of its sequences is the last one.
+LEAST_SAVED = 0.01
 PACKED_AT_ONCE = 200_000
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -33,7 +39,7 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level encoding whose ranks are in ``path``: a token in base64 and its id on each line."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=MARKS)
 
 
 def default_ranks() -> str:
@@ -53,10 +59,10 @@ def cut_pieces(documents: DataFrame, ranks: str | None = None, id_col: str = "do
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
     encoding = load_encoding(ranks)
-    for batch in batches:
+    for batch in text_slices(batches, "text"):
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_OF_TEXT], "<u4")
+            ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), END_OF_TEXT], "<u4")
             first = len(ids) % LENGTH or LENGTH
             bounds = [0, *range(first, len(ids) + 1, LENGTH)]
             rows += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
@@ -120,18 +126,23 @@ def pack_sequences(pieces: DataFrame) -> DataFrame:
     """
     added = ", to long, shift long, fill long"
     first = materialize(pieces.mapInArrow(lambda b: _pack(b, 0), f"{_fields(pieces)}{added}"), "packed")
-    moves = first.where(F.col("fill") < FULL * LENGTH).groupBy("to").agg(F.max("fill").alias("length")).select(F.col("to").alias("from"), "length")
-    moves = moves.withColumns({"at": F.col("from"), "by": F.lit(0).cast("long")})
-    tasks, level = max(1, first.rdd.getNumPartitions() // MERGED), 1
+    underfull = first.where(F.col("fill") < FULL * LENGTH).groupBy("to").agg(F.max("fill").alias("length"))
+    # Where each sequence of the first round stands: in ``at`` after ``by`` tokens, of which ``length`` are filled.
+    moves = underfull.select(F.col("to").alias("from"), F.col("to").alias("at"), F.lit(0).cast("long").alias("by"), "length")
+    final, tasks, level = [], max(1, first.rdd.getNumPartitions() // MERGED), 1
     while True:
-        bins = materialize(moves.groupBy("at").agg(F.max("length").alias("length")).coalesce(tasks).mapInArrow(lambda b, level=level: _pack(b, level), f"at long, length long{added}"), "merged")
+        bins = moves.groupBy("at").agg(F.max("length").alias("length")).coalesce(tasks).mapInArrow(lambda b, level=level: _pack(b, level), f"at long, length long{added}")
+        bins, packed = materialize_observed(bins, [F.count(F.lit(1)).alias("before"), F.count_if(F.col("shift") == 0).alias("after")], "merged")
         moved = moves.drop("length").join(bins.drop("length"), "at")
         moves = materialize(moved.select("from", F.col("to").alias("at"), (F.col("by") + F.col("shift")).alias("by"), F.col("fill").alias("length")), "moves")
-        if tasks == 1:
+        if tasks == 1 or packed["after"] > (1 - LEAST_SAVED) * packed["before"]:
             break
+        final.append(moves.where(F.col("length") >= FULL * LENGTH))
+        moves = moves.where(F.col("length") < FULL * LENGTH)
         tasks, level = max(1, tasks // MERGED), level + 1
-    final = first.join(moves.select(F.col("from").alias("to"), "at", "by"), "to", "left")
-    return final.select(*pieces.columns, F.coalesce("at", "to").alias("sequence_id"), (F.col("shift") + F.coalesce("by", F.lit(0))).alias("offset"))
+    moves = reduce(DataFrame.union, final, moves).select(F.col("from").alias("to"), "at", "by")
+    placed = first.join(moves, "to", "left")
+    return placed.select(*pieces.columns, F.coalesce("at", "to").alias("sequence_id"), (F.col("shift") + F.coalesce("by", F.lit(0))).alias("offset"))
 
 
 def _fields(rows: DataFrame) -> str:

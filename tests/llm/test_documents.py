@@ -30,6 +30,7 @@ def _odd_texts():
         "mail a.b@x.example.com_c@d.ef, ip 10.0.0.255.1.2.3.4 and 1.2.3.999, é\U0001f600 4111 1111 1111 1111 or 4111-1111-1111-1112",
         "+1 (604) 555-8016 -- +12 3 +4915112345678. DE89 3704 0044 0532 0130 00 call me: 0604 555 80 16, order 0604 555 80 17",
         "same line\nsame line\nx\n" + "a b c d " * 30,
+        "before<|endoftext|> after  <|endoftext|>",
     ]
     return texts
 
