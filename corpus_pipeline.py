@@ -6,16 +6,20 @@ by weight, and the mix is packed into token sequences.  Every stage is written a
 Parquet before the next one starts, so a lost executor costs a reread.
 """
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haze.llm import language, line_dedup, mixing, near_duplicates, packing
 from haze.llm.text import has_word
 from haze.plans.tables import table
-from haze.session import materialize
+from haze.session import materialize, settings
 
 #: A language is rejected below this mean probability.
 LEAST_LANGUAGE_SCORE = 0.35
+#: Most text in an Arrow batch.  A task holds several of them, in the JVM and in its Python worker.
+ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 _USED = ("doc_id", "text", "lang", "source")
 
 
@@ -29,6 +33,22 @@ def _like(result: DataFrame, docs: DataFrame) -> DataFrame:
     return result.select(*_plain(docs).columns).toDF(*docs.columns)
 
 
+def _with_small_batches(stage):
+    """``stage`` with smaller Arrow batches.
+
+    They stay small after it, since a stage's result is only computed when it is written.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for key, value in ARROW_BATCHES.items():
+            spark.conf.set(key, value)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@_with_small_batches
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; a missing label is filled in."""
     plain = _plain(docs)
@@ -37,12 +57,14 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return _like(known.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
 
 
+@_with_small_batches
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those with nothing else go."""
     found = line_dedup.delete_repeated_blocks(_plain(docs))
     return _like(found.where((F.col("removed_words") == 0) | has_word(F.col("text"))), docs)
 
 
+@_with_small_batches
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
     extra = near_duplicates.near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
@@ -55,6 +77,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return _like(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs)
 
 
+@_with_small_batches
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents with their place in token sequences of length 1024."""
     return packing.pack_sequences(packing.cut_pieces(docs))
@@ -72,6 +95,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents`` of ``sf_dir``; returns the packed pieces."""
     docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with settings(spark, ARROW_BATCHES):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs

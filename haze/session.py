@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -54,3 +56,16 @@ def materialize_observed(df: DataFrame, metrics, name: str = "stage"):
     observation = Observation(name.replace("-", "_"))
     df.observe(observation, *metrics).write.parquet(path)
     return spark.read.parquet(path), observation.get
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Spark SQL settings that hold inside the block; afterwards they are as they were."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
