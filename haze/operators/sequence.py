@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haze.functions.calendar import epoch_micros
+from haze.session import materialize
 
 DAY_SECONDS = 86_400
 HOUR_SECONDS = 3_600
@@ -89,6 +90,23 @@ def neighbor_values(
     return j.withColumns(exprs).drop(b, "__prev_tail", "__next_head")
 
 
+def number_rows(df: DataFrame, order, name: str = "row_number") -> DataFrame:
+    """``df`` with ``name``, each row's place in ``order`` over the whole table, from 1.
+
+    Rows are range-partitioned by ``order`` and written once, so that the slices
+    stay as they are.  Each slice numbers its own rows and adds the row counts of the
+    slices before it.  Rows equal in ``order`` follow each other in any order.
+    """
+    order = list(order)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = materialize(df.repartitionByRange(parts, *order).withColumn("__slice", F.spark_partition_id()), "ordered")
+    counts = sliced.groupBy("__slice").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("__slice", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    own = F.row_number().over(Window.partitionBy("__slice").orderBy(*order))
+    return sliced.join(F.broadcast(before), "__slice").withColumn(name, own + F.col("__before")).drop("__slice", "__before")
+
+
 def lag_feature(
     df: DataFrame,
     value: str = "PM2_5",

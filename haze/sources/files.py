@@ -5,6 +5,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haze.operators.sequence import number_rows
+from haze.session import materialize
+
 #: CSV options that keep text exactly as written: a header line, and no
 #: trimming of leading or trailing spaces, which Spark applies by default.
 CSV_TEXT_EXACT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -82,25 +85,16 @@ def stamp_in_name_order(spark: SparkSession, folder: str, prefix: str = "part-")
     return len(names)
 
 
-def write_line_batches(
-    lines: DataFrame,
-    path: str,
-    order_by,
-    max_lines: int = 100,
-    line: str = "line",
-    lines_per_task: int = 50_000,
-) -> None:
-    """Writes ``line`` as headerless text files of at most ``max_lines`` lines into a new folder.
-
-    Rows are range-partitioned and sorted by ``order_by``, so file names
-    (partition number, then per-task file counter) sort in line order.  Each
-    task takes about ``lines_per_task`` lines, so files are full except the
-    last of each task, and no task writes more files than its three-digit
-    counter sorts (``lines_per_task`` must stay under 900 files' worth).  The
-    folder must not exist yet.
+def write_line_batches(lines: DataFrame, path: str, order_by, max_lines: int = 100, line: str = "line", files_per_task: int = 500) -> None:
+    """Writes ``line`` as headerless text files of exactly ``max_lines`` lines, only the last shorter, into a new folder.
+
+    The number of a line in ``order_by`` over the whole table decides its file.
+    Each task writes ``files_per_task`` files in a row (at most 900, as their
+    three-digit counter must sort), so file names sort in line order.  The folder must not exist yet.
     """
-    partitions = max(1, -(-lines.count() // lines_per_task))
-    ordered = lines.repartitionByRange(partitions, *order_by).sortWithinPartitions(*order_by)
-    ordered.select(F.col(line).alias("value")).write.mode("errorifexists").option(
-        "maxRecordsPerFile", max_lines
-    ).text(path)
+    numbered = materialize(number_rows(lines, order_by, "__number").select(F.col(line).alias("value"), "__number"), "numbered-lines")
+    per_task = max_lines * files_per_task
+    tasks = max(1, -(-numbered.count() // per_task))
+    task = F.floor((F.col("__number") - 1) / per_task).cast("int")
+    ordered = numbered.repartitionById(tasks, task).sortWithinPartitions("__number").select("value")
+    ordered.write.mode("errorifexists").option("maxRecordsPerFile", max_lines).text(path)

@@ -19,11 +19,21 @@ from pyspark.sql.streaming import StreamingQueryListener
 from haze.functions.aqi import classify_aqi
 from haze.operators.reshape import pivot_readings
 from haze.schemas import LINE_SCHEMA
+from haze.session import settings
 from haze.sources.lines import line_fields
 from haze.sources.files import CSV_TEXT_EXACT
 from haze.sources.sink import SINK_TIMESTAMP_FORMAT
 
 
+#: Settings for streams of many small files on a mounted folder, where a batch takes less time than its
+#: bookkeeping: state in one partition, and logs written through the plain file system interface, since the
+#: usual one starts several shell commands for each log file there.
+SMALL_BATCHES = {
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.streaming.checkpointFileManagerClass": "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager",
+}
+
+
 def stream_lines(spark: SparkSession, path: str, files_per_trigger: int | None = 1, fmt: str = "text", **options) -> DataFrame:
     """Unbounded ``value`` lines from the files landing in ``path``.
 
@@ -98,24 +108,20 @@ def run_to_sink(
     sink: str,
     checkpoint: str,
     query_name: str,
-    state_partitions: int | None = None,
+    at_start: dict[str, str] | None = None,
 ) -> IngestRun:
     """Appends ``df`` to headered CSV under ``sink`` until all available input is done.
 
     Uses ``Trigger.AvailableNow``, which processes every available file (one
     per micro-batch with the reader above) and then a closing batch that
-    emits the keys the final watermark has passed.  ``state_partitions`` sets
-    the shuffle partitions of the state on the first start; a restart keeps
-    what the checkpoint recorded.
+    emits the keys the final watermark has passed.  ``at_start`` gives Spark
+    settings that this stream takes over when it starts; the number of shuffle
+    partitions counts on the first start only, since the checkpoint records it.
     """
     spark = df.sparkSession
     listener = _DroppedRows(query_name)
     spark.streams.addListener(listener)
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    try:
-        if state_partitions:
-            spark.conf.set(key, str(state_partitions))
+    with settings(spark, at_start or {}):
         query = (
             df.writeStream.format("csv")
             .queryName(query_name)
@@ -127,8 +133,6 @@ def run_to_sink(
             .trigger(availableNow=True)
             .start()
         )
-    finally:
-        spark.conf.set(key, previous)
     try:
         query.awaitTermination()
         listener.ended.wait(60)  # the counts of the last batches arrive before this event

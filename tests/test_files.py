@@ -1,6 +1,8 @@
 """File sources and sinks: the gzip archive, vendor files, line batches, CSV round trips."""
 
+import csv
 import gzip
+import io
 import os
 
 import pytest
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 
 from haze.plans.vendor_queries import prepare_lines
 from haze.sources.archive import damaged_files, scan_archive
-from haze.sources.files import export_ordered_csv, scan_csv, write_csv
+from haze.sources.archive import RECORDS
+from haze.sources.files import export_ordered_csv, scan_csv, write_csv, write_line_batches
 from haze.sources.vendor import read_vendor_files, vendor_wide_readings
 
 HEADER = "location_id,sensors_id,location,datetime,lat,lon,parameter,units,value\n"
@@ -100,3 +103,30 @@ def test_csv_keeps_microseconds(spark, tmp_dir):
     export_ordered_csv(df, os.path.join(tmp_dir, "b"), ["timestamp"])
     for name in "ab":
         assert scan_csv(spark, os.path.join(tmp_dir, name), df.schema).collect() == df.collect()
+
+
+def test_archive_text_stays_exact(spark, tmp_dir):
+    # Made-up station names with every character that some reader takes for the end of a line.
+    names = ['Nord, "A"', "a\nb", "a\r\nb", "x\u0085y\u2028z", "f\x0cg\x1ch", " lead and trail ", "back\\slash", "Estación", 'quote"']
+    names += [f"station {i}" for i in range(2 * RECORDS)]
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows([i, 10, name, "2024-05-01T13:00:00+02:00", 1.0, 2.0, "pm25", "µg/m³", 5.5] for i, name in enumerate(names))
+    root = os.path.join(tmp_dir, "archive")
+    _gz(os.path.join(root, "locationid=1", "year=2024", "a.csv.gz"), [text.getvalue()])
+    whole = open(os.path.join(root, "locationid=1", "year=2024", "a.csv.gz"), "rb").read()
+    with open(os.path.join(root, "locationid=1", "year=2024", "cut.csv.gz"), "wb") as f:
+        f.write(whole[:-20])  # deliberately truncated
+    manifest = spark.createDataFrame([("X", "1", "2024", "2024")], "country string, location_id string, start_year string, end_year string")
+    found = scan_archive(spark, root, manifest).collect()
+    assert {r.location_id: r.location for r in found} == dict(enumerate(names)) and len(found) == len(names)
+    assert [r.file_name for r in damaged_files(spark, root, manifest).collect()] == ["cut.csv.gz"]
+
+
+def test_only_the_last_of_many_batch_files_is_short(spark, tmp_dir):
+    lines = spark.range(120_037).select((-F.col("id")).alias("at"), F.concat(F.lit("line "), F.col("id").cast("string")).alias("line"))
+    out = os.path.join(tmp_dir, "batches")
+    write_line_batches(lines, out, ["at"])
+    files = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    written = [open(os.path.join(out, f)).read().splitlines() for f in files]
+    assert [len(w) for w in written] == [100] * 1200 + [37]
+    assert [x for w in written for x in w] == [f"line {i}" for i in reversed(range(120_037))]
