@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haze.functions.aqi import classify_aqi
-from haze.operators.sequence import DAY_SECONDS, neighbor_values, rolling_mean_rows, rolling_mean_time, top_k_per_group
-from haze.schemas import KEY, MEASURES
+from haze.operators.reshape import unpivot_readings
+from haze.operators.sequence import DAY_SECONDS, HOUR_SECONDS, neighbor_values, rolling_mean_rows, rolling_mean_time, top_k_per_group
+from haze.schemas import KEY, MEASURES, VENDOR_MISSING
 
 
 def _rounded_means(df: DataFrame, group, prefix: str, cols=MEASURES, places: int = 2) -> DataFrame:
@@ -239,3 +240,29 @@ def rising_intervals(neighbor_rows: DataFrame, col: str = "PM2_5", least: int =
         F.col("first.value").alias(f"start_{col}"),
         F.col("last.value").alias(f"end_{col}"),
     )
+
+
+def fill_hourly_gaps(wide: DataFrame, longest: int = 24) -> DataFrame:
+    """Hourly means of each region and metric, gaps of up to ``longest`` hours filled on a straight line.
+
+    ``readings`` is 0 in filled hours.  Longer gaps stay open, and nothing is added
+    before the first or after the last value.  Missing markers don't count.
+    """
+    hour = F.timestamp_micros(F.unix_micros("timestamp") - F.pmod(F.unix_micros("timestamp"), F.lit(HOUR_SECONDS * 1_000_000)))
+    known = unpivot_readings(wide).where(F.col("value") != VENDOR_MISSING)
+    hourly = known.groupBy("region", "metric", hour.alias("hour_start")).agg(F.avg("value").alias("value"), F.count("value").alias("readings"))
+    series = hourly.withColumn("__own", F.struct("hour_start", "value"))
+    paired = neighbor_values(series, "__own", by=("region", "metric"), order=("hour_start",), nxt="__next")
+    seconds = lambda c: F.unix_seconds(F.col(c))
+    hours = F.coalesce((seconds("__next.hour_start") - seconds("hour_start")) / HOUR_SECONDS, F.lit(1)).cast("int")
+    steps = F.sequence(F.lit(0), F.when(hours <= longest + 1, hours - 1).otherwise(0))
+    filled = paired.withColumn("__hours", hours).withColumn("__step", F.explode(steps))
+    rising = F.col("value") + (F.col("__next.value") - F.col("value")) * F.col("__step") / F.col("__hours")
+    own = F.col("__step") == 0
+    return filled.select(
+        "region",
+        "metric",
+        F.timestamp_seconds(seconds("hour_start") + F.col("__step") * HOUR_SECONDS).alias("hour_start"),
+        F.when(own, F.col("value")).otherwise(rising).alias("value"),
+        F.when(own, F.col("readings")).otherwise(0).alias("readings"),
+    )

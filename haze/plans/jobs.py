@@ -8,13 +8,16 @@ it instead of recomputing the whole chain.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haze.functions.calendar import utc_date
 from haze.operators import analysis as A
 from haze.operators import model as M
 from haze.plans.features import engineer_features
 from haze.session import materialize
-from haze.sources.files import export_ordered_csv, export_predictions_parquet, write_csv
+from haze.sources.files import export_ordered_csv, export_predictions_parquet, path_exists, write_csv
 from haze.sources.sink import read_sink_folder
 
+FORECASTS = "timestamp timestamp, region string, PM2_5 double, PM2_5_lag1 double, PM2_5_pred double, month date"
+
 
 def build_feature_tables(spark: SparkSession, sink_path: str, out_dir: str) -> DataFrame:
     """Sink folder to the feature table, written with its daily and hourly means.
@@ -99,3 +102,35 @@ def build_scored_report(features: DataFrame, out_dir: str) -> DataFrame:
     part = lambda name: materialize(rows.where(F.col("split") == name).drop("split"), name)
     scored = M.predict(M.fit_forest(part("train")), part("test"))
     return build_dashboard_report(A.attach_predictions(A.with_aqi(features), scored), out_dir)
+
+
+def forecast_new_readings(history: DataFrame, new: DataFrame, out_dir: str) -> DataFrame:
+    """Forecasts each reading of ``new`` from the one before, with a forest that only learned from ``history``.
+
+    Both are feature tables.  The forest is saved (``model``, refusing an existing
+    path), and the forecasts are made with the model read back from there.
+    """
+    train = materialize(M.forecast_examples(history), "history-examples")
+    M.save_model(M.fit_forest(train), f"{out_dir}/model")
+    return M.forecast(M.load_model(f"{out_dir}/model"), M.forecast_examples(new))
+
+
+def backtest_forecasts(features: DataFrame, out_dir: str) -> DataFrame:
+    """Errors of forecasting each month with a forest that knows only the months before it.
+
+    One row for each region and month, beside the error of repeating the last
+    reading.  ``features`` must know no later date either.  Every forecast is written
+    (``forecasts``, Parquet by month).  The first month only serves for training.
+    """
+    month = F.trunc(utc_date("timestamp"), "month")
+    examples = materialize(M.forecast_examples(features).withColumn("month", month), "examples")
+    for m in sorted(r["month"] for r in examples.select("month").distinct().collect())[1:]:
+        model = M.fit_forest(examples.where(F.col("month") < F.lit(m)))
+        made = M.forecast(model, examples.where(F.col("month") == F.lit(m)))
+        made.withColumn("month", F.lit(m)).write.mode("append").partitionBy("month").parquet(f"{out_dir}/forecasts")
+    spark, path = features.sparkSession, f"{out_dir}/forecasts"
+    written = spark.read.schema(FORECASTS).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], FORECASTS)
+    error = lambda guess: F.sqrt(F.avg((F.col(guess) - F.col("PM2_5")) ** 2))
+    return written.groupBy("region", "month").agg(
+        F.count(F.lit(1)).alias("readings"), error("PM2_5_pred").alias("RMSE"), error("PM2_5_lag1").alias("naive_RMSE")
+    )

@@ -15,10 +15,12 @@ from haze.operators import analysis as A
 from haze.operators import clean as C
 from haze.operators.reshape import unpivot_readings as unpivot_wide
 from haze.operators.sequence import lag_feature as global_lag
+from haze.plans import daily_tables
 from haze.plans.features import engineer_features as build_features
 from haze.plans.features import clean_features, lag_and_rate
 from haze.plans.tables import output_path, sink_wide, table
 from haze.plans.views import sql_over_views
+from haze.session import materialize
 from haze.sources.files import export_predictions_parquet, write_csv
 from haze.sources.sink import compact_sink, read_compacted_sink
 from haze.sources.sink import uncommitted_sink_files as loose_files
@@ -263,3 +265,17 @@ def compact_sink_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, "compacted-sink")
     compact_sink(table(spark, data_dir, "sink_readings"), path)
     return read_compacted_sink(spark, path)
+
+
+def append_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table grown by date: all dates but the newest in one run, the newest in the next."""
+    wide, path = materialize(sink_wide(spark, data_dir), "wide"), output_path(spark, "daily-features")
+    newest = wide.agg(F.max(utc_date("timestamp"))).first()[0]
+    daily_tables.append_daily_features(wide.where(utc_date("timestamp") < F.lit(newest)), path)
+    daily_tables.append_daily_features(wide, path)
+    return daily_tables.read_daily_features(spark, path)
+
+
+def fill_hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An even hourly series of each region and measure, with gaps of up to a day filled."""
+    return A.fill_hourly_gaps(sink_wide(spark, data_dir))

@@ -345,3 +345,41 @@ COMPACT_SINK_READINGS_SQL = """
 SELECT timestamp, region, PM2_5, temperature, humidity, CAST(timezone('UTC', timestamp) AS DATE) AS date
 FROM sink_readings WHERE committed
 """
+
+
+_SO_FAR = "OVER (ORDER BY date RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_GROWN_MEASURES = ("PM2_5", "temperature", "humidity")
+
+
+def _each(text: str) -> str:
+    """``text`` once for every measure ``x``."""
+    return ", ".join(text.format(x=x, so_far=_SO_FAR) for x in _GROWN_MEASURES)
+
+
+#: The feature table with each date cleaned by the statistics of the dates up to it.
+APPEND_DAILY_FEATURES_SQL = f"""
+WITH wide AS (SELECT *, CAST(timezone('UTC', timestamp) AS DATE) AS date FROM ({SINK_WIDE_SQL})),
+known AS (SELECT *, {_each("avg({x}) {so_far} AS m_{x}, sqrt(var_pop({x}) {so_far} * count({x}) {so_far} / nullif(count(*) {so_far} - 1, 0)) AS s_{x}")} FROM wide),
+cleaned AS (SELECT timestamp, region, date,
+  {_each("CASE WHEN {x} IS NULL OR abs({x} - m_{x}) > 3 * s_{x} THEN m_{x} ELSE {x} END AS {x}")} FROM known),
+scaled AS (SELECT *, {_each("({x} - avg({x}) {so_far}) / nullif(stddev_samp({x}) {so_far}, 0) AS z_{x}")},
+  lag(PM2_5) OVER (PARTITION BY region ORDER BY timestamp) AS before FROM cleaned)
+SELECT timestamp, region, PM2_5, temperature, humidity,
+  {_each("CASE WHEN abs(z_{x}) < 1e-9 THEN 0 ELSE z_{x} END AS {x}_zscore")}, date,
+  CAST(hour(timezone('UTC', timestamp)) AS INTEGER) AS hour,
+  coalesce(before, 0) AS PM2_5_lag1, coalesce((PM2_5 - before) / nullif(before, 0), 0) AS PM2_5_rate_change
+FROM scaled
+"""
+
+#: Hourly means of each region and metric, with short gaps filled on a straight line.
+FILL_HOURLY_GAPS_SQL = f"""
+WITH hourly AS (SELECT region, metric, date_trunc('hour', timestamp) AS hour_start, avg(value) AS value, count(*) AS readings
+  FROM ({UNPIVOT_READINGS_SQL}) WHERE value <> -200 GROUP BY 1, 2, 3),
+paired AS (SELECT *, lead(value) OVER w AS next_value, date_diff('hour', hour_start, lead(hour_start) OVER w) AS hours
+  FROM hourly WINDOW w AS (PARTITION BY region, metric ORDER BY hour_start)),
+steps AS (SELECT *, unnest(range(CASE WHEN hours <= 25 THEN hours ELSE 1 END)) AS step FROM paired)
+SELECT region, metric, hour_start + to_hours(CAST(step AS INTEGER)) AS hour_start,
+  CASE WHEN step = 0 THEN value ELSE value + (next_value - value) * step / hours END AS value,
+  CASE WHEN step = 0 THEN readings ELSE 0 END AS readings
+FROM steps
+"""
