@@ -26,6 +26,9 @@ FROM (SELECT *, string_split(line, ',') AS f FROM reading_lines)
 #: Raw lines split into typed fields (DuckDB).
 PARSE_LINES_SQL = _parse_sql()
 
+#: The same with the raw line.
+PARSE_WHOLE_LINES_SQL = _parse_sql(" line,")
+
 #: Batch pivot of all parsed lines.
 PIVOT_READINGS_SQL = f"""
 SELECT timestamp, region,
@@ -42,7 +45,7 @@ SELECT line_id, file_name, line, reason FROM (
     CASE WHEN timestamp IS NULL THEN 'bad_timestamp'
          WHEN metric IS NULL OR metric NOT IN ('PM2.5', 'temperature', 'humidity') THEN 'unknown_metric'
          WHEN value IS NULL THEN 'bad_value' END AS reason
-  FROM ({_parse_sql(" line,")}))
+  FROM ({PARSE_WHOLE_LINES_SQL}))
 WHERE reason IS NOT NULL
 """
 
