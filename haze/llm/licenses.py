@@ -1,9 +1,9 @@
 """Licence notices in texts, recognised by templates of their wording.
 
-Passages around telling words are compared word for word with every template whose
-words they have, and a notice counts only if its wording differs by next to nothing.
-How well the template explains the passage is told by the bytes it saves as a raw
-dictionary when the passage is compressed.
+Passages around telling words are compressed with each template whose words they
+have as a raw dictionary, and the templates are ranked by the bytes they save.  Down the
+ranking, a notice counts only if its wording differs by next to nothing, until
+every telling word is explained or no template saves anything.
 """
 
 import re
@@ -71,7 +71,7 @@ def find_licenses(documents: DataFrame, notices: dict = NOTICES, id_col: str = "
 
     ``start`` and ``end`` are in characters.  Texts without a notice, empty and
     null ones give no row; repeated rows give theirs each.  Of overlapping
-    notices the one with most words in common with its template is reported.
+    notices the one whose template saves most bytes is reported.
     """
     telling = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").rlike(TELLING))
     templates = tuple((name, text) for name, texts in notices.items() for text in texts)
@@ -114,15 +114,28 @@ def notices_in(text: str, templates: tuple) -> list[tuple]:
         raw = text[a:b].lower().encode()
         words = [(m.start() + a, m.end() + a, m[0].lower()) for m in _WORD.finditer(text[a:b])]
         here, plain_words = {w[2] for w in words}, [w[2] for w in words]
-        confirmed = []
-        for (name, template), (wanted, distinct) in zip(templates, _wanted(templates)):
+        alone, ranking = len(_compressor().compress(raw)), []
+        for k, ((name, template), (wanted, distinct)) in enumerate(zip(templates, _wanted(templates))):
             if len(distinct - here) <= MOST_DIFFERENT * len(wanted):
-                for first, last, missing, extra in _wordings(wanted, plain_words):
-                    confirmed.append((missing + extra - len(wanted), missing + extra, words[first][0], words[last][1], name, template, missing, extra))
-        for _, _, start, end, name, template, missing, extra in sorted(confirmed):
+                ranking.append((alone - len(_compressor(template).compress(raw)), len(wanted), -k, name, wanted))
+        unexplained, near = [m.start() + a for m in re.finditer(TELLING, text[a:b])], []
+
+        def explain(start: int, end: int, *notice) -> None:
             if all(end <= f[0] or start >= f[1] for f in found):
-                saved = len(_compressor().compress(raw)) - len(_compressor(template).compress(raw))
-                found.append((start, end, name, saved, missing, extra))
+                found.append((start, end, *notice))
+                unexplained[:] = [at for at in unexplained if not start <= at < end]
+
+        for saved, _, _, name, wanted in sorted(ranking, reverse=True):
+            if saved <= 0 or not unexplained:
+                break
+            for first, last, missing, extra in _wordings(wanted, plain_words):
+                notice = (words[first][0], words[last][1], name, saved, missing, extra)
+                if missing + extra:
+                    near.append(notice)
+                else:
+                    explain(*notice)
+        for notice in sorted(near, key=lambda n: n[4] + n[5]):  # an exact wording comes before one that is nearly right
+            explain(*notice)
     return sorted(found)
 
 

@@ -1,8 +1,8 @@
-"""Personal data in texts: e-mail and IP addresses, payment cards, phone numbers, bank accounts.
+"""Personal data in texts: e-mail and IP addresses, payment cards, phone numbers, bank accounts, secrets.
 
 Regular expressions propose spans, checksums confirm card numbers (Luhn) and
-bank accounts (mod 97), and words nearby decide on numbers whose form alone
-says little.
+bank accounts (mod 97), and words nearby decide on numbers and keys whose form
+alone says little.
 """
 
 from functools import reduce
@@ -26,13 +26,19 @@ IBAN_COUNTRIES = {
 _ACCOUNTS = "|".join(rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items())
 IBAN = rf"(?<![A-Za-z0-9])(?:{_ACCOUNTS})(?![A-Za-z0-9])"
 LOCAL_PHONE = r"(?<![0-9A-Za-z+.-])(?:\([0-9]{2,5}\)\x20?|0)[0-9](?:[\x20./-]?[0-9]){5,11}+(?![0-9A-Za-z])"
+#: A password or key: one run of characters with a digit.
+SECRET = r"(?<![A-Za-z0-9+/_.~-])(?=[A-Za-z+/_.~-]*+[0-9])[A-Za-z0-9+/_.~-]{8,}+={0,2}"
+#: What gives a value its meaning as a secret right before it, and forms of keys that need no such word.
+SECRET_WORDS = r"(?i)(?:token|secret|passw(?:or)?d|pwd|passphrase|credentials?|(?:api|access|private|auth)[\x20_-]?key)[\"']?\x20?(?:=|:|=>|:=|is)\x20?[\"']?"
+KEY_FORMS = r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsru]_[A-Za-z0-9]{30}|xox[abprs]-[0-9]"
+LEAST_VARIETY = 6
 _BYTE = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IP_IN_RANGE = rf"^0*{_BYTE}(?:\.0*{_BYTE}){{3}}$"
 #: Words that speak for a number after them, and words that speak against it.
 PHONE_WORDS = r"(?i)\b(?:phone|tel|telephone|mobile|cell|call|fax|telefon|mobil|tél|téléphone|teléfono)\b"
 OTHER_WORDS = r"(?i)\b(?:order|invoice|isbn|issn|version|article|serial|page|doi)\b"
 CONTEXT_CHARS, LEAST_SCORE = 40, 0.5
-KINDS = ("email", "ip", "card", "phone", "iban", "local_phone")
+KINDS = ("email", "ip", "card", "phone", "iban", "local_phone", "secret")
 
 
 def _digits(match: Column) -> Column:
@@ -74,6 +80,12 @@ def _context_score(before: Column) -> Column:
     return F.lit(0.3) + F.when(before.rlike(PHONE_WORDS), 0.5).otherwise(0.0) - F.when(before.rlike(OTHER_WORDS), 0.4).otherwise(0.0)
 
 
+def _secret(match: Column, before: Column) -> Column:
+    """A known form of key, or a value of various characters that is given to a telling word."""
+    various = F.array_size(F.array_distinct(F.split(match, ""))) >= LEAST_VARIETY
+    return match.rlike(f"^(?:{KEY_FORMS})") | (before.rlike(f"{SECRET_WORDS}$") & match.rlike("[A-Za-z]") & various)
+
+
 def _spans(text: Column, kind: str, pattern: str, possible: Column, confirm) -> Column:
     """Spans of the matches of ``pattern`` that ``confirm(match, forty characters before it)`` accepts.
 
@@ -101,7 +113,7 @@ def find_personal_data(documents: DataFrame, text_col: str = "text") -> DataFram
     ``rank`` is the kind's place in ``KINDS``.  The first four kinds are
     found by form and checksum alone.  ``iban`` needs its check digits, and
     ``local_phone`` (a number without country code) a telling word in the forty
-    characters before it.  A null or empty text has no spans.  Spans of one
+    characters before it, and ``secret`` one right before it unless its form tells.  A null or empty text has no spans.  Spans of one
     kind never overlap.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -114,6 +126,7 @@ def find_personal_data(documents: DataFrame, text_col: str = "text") -> DataFram
         "phone": (PHONE, F.contains(text, F.lit("+")), lambda m, _: _digit_count(m, 10, 15)),
         "iban": (IBAN, digit, lambda m, _: _mod_97(m)),
         "local_phone": (LOCAL_PHONE, digit, lambda m, before: _context_score(before) >= LEAST_SCORE),
+        "secret": (SECRET, text.rlike(f"{SECRET_WORDS}|{KEY_FORMS}"), _secret),
     }
     named = {f"__{kind}": _spans(text, kind, *rule) for kind, rule in found.items()}
     return documents.withColumns(named).withColumn("pii", F.sort_array(F.concat(*named))).drop(*named)

@@ -31,7 +31,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     plain = personal_data.KINDS[:4]
     counts = [personal_data.count_spans(F.col("pii"), kind).alias(f"n_{kind}") for kind in plain]
     digest = F.sha2(personal_data.describe_spans(F.col("pii"), plain), 256)
-    return found.select("doc_id", *counts, digest.alias("base_sha256"), personal_data.describe_spans(F.col("pii")).alias("spans"))
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), personal_data.describe_spans(F.col("pii")).alias("spans"), F.size("pii").cast("long").alias("n_spans"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

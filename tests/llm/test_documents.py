@@ -56,6 +56,19 @@ def test_every_phone_number_of_a_list(spark):
     assert [r[0] for r in personal_data.find_personal_data(df).select(personal_data.describe_spans(F.col("pii"))).collect()] == ["local_phone:5:19,local_phone:21:35", ""]
 
 
+def test_secrets(spark):
+    # Invented keys and passwords.
+    texts = {
+        'token = "04d1c9a7e2b85f60"': "secret:9:25",
+        "password: hunter2hunter2, api_key=ab12cd34": "secret:10:24,secret:34:42",
+        "use ghp_a1b2c3d4e5f6g7h8i9j0k1l2m3n4o5p6 here": "secret:4:40",
+        "commit 04d1c9a7e2b85f60 of the token list, password: unknown, token 11111111": "",
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = personal_data.find_personal_data(df).select(personal_data.describe_spans(F.col("pii"), ("secret",))).collect()
+    assert [r[0] for r in found] == list(texts.values())
+
+
 def test_accounts_before_words_and_numbers(spark):
     # Account numbers from public examples.
     account = "DE89 3704 0044 0532 0130 00"
