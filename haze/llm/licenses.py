@@ -71,7 +71,8 @@ def find_licenses(documents: DataFrame, notices: dict = NOTICES, id_col: str = "
 
     ``start`` and ``end`` are in characters.  Texts without a notice, empty and
     null ones give no row; repeated rows give theirs each.  Of overlapping
-    notices the one whose template saves most bytes is reported.
+    notices one with a template's exact words is reported before one that differs,
+    and then the one whose template saves most bytes.
     """
     telling = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").rlike(TELLING))
     templates = tuple((name, text) for name, texts in notices.items() for text in texts)
