@@ -7,7 +7,8 @@ with a smaller id, whichever one that is.
 Few blocks need to be compared.  A line is a run of sixteen words, and each block is
 filed under the line with the smallest hash among its first 32.  Equal blocks are
 filed under equal lines, so only blocks whose line several documents have are
-looked up, each by its own hash.
+looked up, each by its own hash.  The holders of a very common block are dealt to
+many tasks, and only the first one of each task is compared with those of the others.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haze.llm.batches import text_slices
@@ -24,6 +25,8 @@ from haze.llm.words import Words, distinct_sets, mix, sequence_hashes, split_wor
 from haze.session import materialize
 
 LINE_WORDS, KEPT_OF, BLOCK_WORDS = 16, 32, 50
+#: A line with more holders is common; the holders of its blocks are dealt into so many parts.
+COMMON_HOLDERS, PARTS = 50_000, 1024
 
 
 def delete_repeated_blocks(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -39,11 +42,14 @@ def delete_repeated_blocks(documents: DataFrame, id_col: str = "doc_id", text_co
     named = documents.where(F.col(id_col).isNotNull())
     lines = named.select(doc_id.alias("__id"), F.col(text_col).alias("text")).mapInArrow(_kept_lines, "id long, hash long")
     lines = materialize(lines, "lines")
-    several = lines.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("last > first")
-    shared = _by_document(lines.join(several.select("hash"), "hash"))
+    several = lines.groupBy("hash").agg((F.count(F.lit(1)) > COMMON_HOLDERS).alias("common"), F.min("id").alias("first"), F.max("id").alias("last"))
+    # Written first, so that the join can broadcast a small table and split the rows of a common line.
+    several = materialize(several.where("last > first").select("hash", "common"), "shared-lines")
+    common = F.collect_list(F.when(F.col("common"), F.col("hash"))).alias("__common")
+    shared = _by_document(lines.join(several, "hash"), common)
     # Both joins take the documents by id, with all columns, so that they share one shuffle.
-    blocks = named.join(shared, doc_id == F.col("__id")).mapInArrow(lambda batches: _shared_blocks(batches, text_col), "id long, hash long")
-    repeated = _by_document(blocks.withColumn("first", F.min("id").over(Window.partitionBy("hash"))).where("id > first"))
+    blocks = named.join(shared, doc_id == F.col("__id")).mapInArrow(lambda batches: _shared_blocks(batches, text_col), "id long, hash long, common boolean")
+    repeated = _by_document(_after_the_first(blocks))
     joined = named.join(repeated, doc_id == F.col("__id"), "left").drop("__id")
     none = F.lit(0).cast("long").alias("removed_words")
     schema = documents.select("*", none).schema
@@ -51,8 +57,18 @@ def delete_repeated_blocks(documents: DataFrame, id_col: str = "doc_id", text_co
     return joined.mapInArrow(lambda batches: _without_blocks(batches, text_col), schema).union(nameless)
 
 
-def _by_document(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(F.col("id").alias("__id")).agg(F.collect_list("hash").alias("__hashes"))
+def _by_document(rows: DataFrame, *more: Column) -> DataFrame:
+    return rows.groupBy(F.col("id").alias("__id")).agg(F.collect_list("hash").alias("__hashes"), *more)
+
+
+def _after_the_first(blocks: DataFrame) -> DataFrame:
+    """``id, hash`` of the blocks that a smaller id has too."""
+    part = F.when(F.col("common"), 1 + F.pmod(F.xxhash64("id"), F.lit(PARTS))).otherwise(0)
+    holders = Window.partitionBy("hash", "part")
+    # ``dealt`` equals ``part``, but a filter on it stays above the window, so that both uses share one shuffle.
+    found = blocks.select("id", "hash", part.alias("part")).withColumns({"first": F.min("id").over(holders), "dealt": F.max("part").over(holders)})
+    firsts = found.where("dealt > 0 and id = first").select("id", "hash", F.min("id").over(Window.partitionBy("hash")).alias("first"))
+    return found.select("id", "hash", "first").union(firsts).where("id > first").select("id", "hash")
 
 
 class Blocks(NamedTuple):
@@ -99,10 +115,14 @@ def _shared_blocks(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator
     """The blocks filed under one of the lines in ``__hashes``, each once for a text."""
     for batch in text_slices(batches, text_col):
         found = _blocks(batch[text_col])
-        filed = np.isin(found.line.view(np.int64), batch["__hashes"].flatten().to_numpy())
-        bounds = np.searchsorted(found.text[filed], np.arange(batch.num_rows + 1))
-        hashes, bounds = distinct_sets(found.hash[filed], bounds)
-        yield _hash_rows(np.repeat(batch["__id"].to_numpy(), np.diff(bounds)), hashes)
+        line = found.line.view(np.int64)
+        filed = np.isin(line, batch["__hashes"].flatten().to_numpy())
+        common = filed & np.isin(line, batch["__common"].flatten().to_numpy())
+        for some, is_common in ((filed & ~common, False), (common, True)):
+            bounds = np.searchsorted(found.text[some], np.arange(batch.num_rows + 1))
+            hashes, bounds = distinct_sets(found.hash[some], bounds)
+            rows = _hash_rows(np.repeat(batch["__id"].to_numpy(), np.diff(bounds)), hashes)
+            yield rows.append_column("common", pa.array(np.full(len(hashes), is_common)))
 
 
 def _without_blocks(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:

@@ -65,15 +65,17 @@ def _scores(vectors: DataFrame, queries: DataFrame, cells: DataFrame, k: int) ->
     block = lambda n: F.pmod(F.xxhash64("vec_id"), n).cast("int")
     key = ["dims", "group", "block", "query_block"]
     fields = [*key, "is_query", "vec_id", "v", "length", "bound"]
+    within_reach = F.col("bound").isNull() | (F.col("length") * F.col("longest") >= F.col("bound") * (1 - 1e-9))
+    asked = queries.join(cells, "dims").where(within_reach).withColumns({"query_block": block(F.col("query_blocks")), "is_query": F.lit(1)})
+    # Candidates only go to the blocks that have a query within reach of their group.
+    reached = asked.groupBy("dims", "group", "block", "blocks").agg(F.collect_set("query_block").alias("query_blocks"))
     candidates = (
-        vectors.join(cells.select("dims", "group", "blocks", "query_blocks").distinct(), ["dims", "group"])
+        vectors.join(cells.select("dims", "group", "blocks").distinct(), ["dims", "group"])
         .withColumn("block", block(F.col("blocks")))
-        .join(cells.select("dims", "group", "block"), ["dims", "group", "block"])
-        .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)))
+        .join(reached.drop("blocks"), ["dims", "group", "block"])
+        .withColumn("query_block", F.explode("query_blocks"))
         .withColumns({"is_query": F.lit(0), "bound": F.lit(None).cast("double")})
     )
-    within_reach = F.col("bound").isNull() | (F.col("length") * F.col("longest") >= F.col("bound") * (1 - 1e-9))
-    asked = queries.join(cells, "dims").where(within_reach).withColumns({"query_block": block(F.col("query_blocks")), "is_query": F.lit(1)})
     dealt = candidates.select(*fields).unionByName(asked.select(*fields)).repartition(*key).sortWithinPartitions(*key, "is_query")
     return dealt.mapInArrow(lambda batches: _search_cells(batches, key, k), FOUND)
 

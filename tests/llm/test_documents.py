@@ -135,6 +135,19 @@ def test_passages_are_deleted_whichever_document_has_them(spark):
     assert got == {i: 60 if i % 3 == 2 else 0 for i in range(30)}
 
 
+def test_common_passages_are_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "COMMON_HOLDERS", 20)
+    r = random.Random(7)
+    common, rare = _prose(r, 90, 5000), _prose(r, 60, 5000)
+    texts = [f"{_prose(r, 20, 5000)} {common} {_prose(r, 20, 5000)} {rare if i % 10 == 5 else ''}" for i in range(60)]
+    rows = [*enumerate(texts, 3), (40, texts[37]), (None, texts[5])]  # a repeated id and a null one
+    got = line_dedup.delete_repeated_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    for x in got:
+        i = None if x.doc_id is None else x.doc_id - 3
+        assert x.removed_words == (0 if i is None else 90 * (i > 0) + 60 * (i > 5 and i % 10 == 5))
+
+
 def test_mix_targets():
     assert mixing.source_targets({"a": 100, "b": 100, None: 100}) == {"a": 50.0, "b": 100.0, None: 150.0}
     assert mixing.source_targets({"a": 1000, "b": 10}) == {"a": 980.0, "b": 30.0}
@@ -176,6 +189,20 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_nearest_vectors_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 16)
+    r = random.Random(9)
+    vectors = [(i, [r.gauss(0, 0.1 + i % 7) for _ in range(6)]) for i in range(500)]
+    whole = [[int(1024 * x // 1) for x in v] for _, v in vectors]
+    df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    got = vector_search.search(vector_search.whole_vectors(df, 1024), F.col("vec_id") % 5 == 0, 3).collect()
+    want = []
+    for q in range(0, 500, 5):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in enumerate(whole) if i != q)[:3]
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores)]
+    assert sorted(map(tuple, got)) == want
+
+
 def test_license_notices(spark):
     texts = [
         "Some words.\nLicensed under the Apache License, Version 2.0.\nMore words",
