@@ -75,6 +75,39 @@ def counts(text):
     return len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text or "")), repeats, len(covered)
 
 
+def without_repeated_runs(texts, size=50):
+    """Words left of each text, in order of ids, without runs of ``size`` words that a smaller id has."""
+    seen, left = set(), {}
+    for i in sorted(texts):
+        w = words(texts[i])
+        runs = [tuple(w[j : j + size]) for j in range(len(w) - size + 1)]
+        gone = {j + k for j, run in enumerate(runs) if run in seen for k in range(size)}
+        left[i] = [x for j, x in enumerate(w) if j not in gone]
+        seen.update(runs)
+    return left
+
+
+def mixed_copies(rows, targets, most=3):
+    """How often a mix takes each of ``rows`` (id, source, size, place in the shuffled order)."""
+    total, line = Counter(), []
+    for _, source, size, _ in rows:
+        total[source] += size
+    for source in total:
+        own, dealt = sorted((r for r in rows if r[1] == source), key=lambda r: r[3]), 0
+        for copy in range(most):
+            for i, _, size, _ in own:
+                dealt += size
+                line.append((dealt / targets[source], size, i))
+    sent, taken = 0, Counter()
+    for finish in sorted({x[0] for x in line}):
+        together = [x for x in line if x[0] == finish]
+        sent += sum(x[1] for x in together)
+        if sent > sum(total.values()):
+            break
+        taken.update(x[2] for x in together)
+    return taken
+
+
 def sha(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 

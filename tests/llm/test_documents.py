@@ -148,6 +148,16 @@ def test_common_passages_are_dealt_to_many_tasks(spark, monkeypatch):
         assert x.removed_words == (0 if i is None else 90 * (i > 0) + 60 * (i > 5 and i % 10 == 5))
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    r = random.Random(12)
+    pool = [_prose(r, n, 5000) for n in (30, 49, 50, 51, 64, 90, 200)]
+    pieces = lambda: [r.choice(pool) if r.random() < 0.5 else _prose(r, r.randrange(1, 60), 5000) for _ in range(r.randrange(8))]
+    texts = {3 * i + 1: r.choice([" ", "\n", " \t "]).join(pieces()) for i in range(120)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {x.doc_id: plain.words(x.text) for x in line_dedup.delete_repeated_blocks(df).collect()}
+    assert got == plain.without_repeated_runs(texts)
+
+
 def test_mix_targets():
     assert mixing.source_targets({"a": 100, "b": 100, None: 100}) == {"a": 50.0, "b": 100.0, None: 150.0}
     assert mixing.source_targets({"a": 1000, "b": 10}) == {"a": 980.0, "b": 30.0}
@@ -162,6 +172,16 @@ def test_mix_takes_what_sources_owe(spark):
     assert sorted(mixing.mix_sources(df).collect()) == sorted(mixing.mix_sources(df).collect())
 
 
+def test_mix_equals_brute_force(spark):
+    r = random.Random(13)
+    rows = [(i, "w " * r.randrange(1, 90), r.choice(["a", "a", "a", "b", "c", None])) for i in range(300)]
+    rows += [(300, "w " * 4000, "b"), (301, "w", "rare")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(df).withColumn("turn", F.xxhash64(F.lit(0), "doc_id")).collect()
+    want = plain.mixed_copies([(x.doc_id, x.source, x.size, x.turn) for x in mixed], {x.source: x.target for x in mixed})
+    assert {x.doc_id: x.copies for x in mixed} == {i: want[i] for i, _, _ in rows}
+
+
 def test_shards_have_equal_bytes(spark):
     r = random.Random(2)
     rows = [(i, r.randrange(1, 500), float(i % 5), r.choice([None, 1.0, 2.5])) for i in range(3000)]
