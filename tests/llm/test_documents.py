@@ -1,5 +1,6 @@
 """The corpus operators agree with plain versions, on odd rows too."""
 
+import math
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haze.llm import language, licenses, line_dedup, mixing, near_duplicates, packing, personal_data, quality, sharding, vector_search
+from haze.llm.batches import SLICE_BYTES
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, score string, copies string, n_words string"
 
@@ -112,6 +114,30 @@ def test_quality_of_a_rare_language(spark):
     assert all(x.kept for x in judged) and [x.doc_id for x in judged if x.kind_distance is None] == [3000]
 
 
+def test_distance_of_distributions(spark):
+    pairs = [([0.5, 0.5, 0.0], [0.5, 0.5, 0.0]), ([1.0, 0.0, 0.0], [0.0, 0.0, 1.0]), ([0.2, 0.3, 0.5], [0.6, 0.1, 0.3]), ([0.0, 0.0, 0.0], [1.0, 0.0, 0.0])]
+    got = spark.createDataFrame(pairs, "p array<double>, q array<double>").select("p", "q", quality.distance(F.col("p"), F.col("q"))).collect()
+    entropy = lambda x: -sum(v * math.log2(v) for v in x if v)
+    for p, q, found in got:
+        if sum(p):
+            middle = [(a + b) / 2 for a, b in zip(p, q)]
+            assert found == pytest.approx(math.sqrt(max(0, entropy(middle) - (entropy(p) + entropy(q)) / 2)), abs=1e-7)
+        else:  # a text without common words
+            assert found == pytest.approx(math.sqrt(0.5))
+
+
+def test_long_texts_and_repeated_ids(spark):
+    r = random.Random(14)
+    long = _prose(r, 60_000, 5000)  # longer than a slice of a batch
+    assert len(long) > SLICE_BYTES
+    rows = [(1, long), (2, f"{_prose(r, 40, 5000)} {long}"), (3, "a b c"), (3, "a b c"), (3, _prose(r, 80, 5000))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(df).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, groups)) == [(1, 1), (2, 1), (3, 3), (3, 3), (3, 3)]
+    removed = line_dedup.delete_repeated_blocks(df).select("doc_id", "removed_words").collect()
+    assert sorted(map(tuple, removed)) == [(1, 0), (2, 60_000), (3, 0), (3, 0), (3, 0)]
+
+
 def test_repeated_passages_are_deleted_once(documents):
     texts = _odd_texts()
     got = {r.doc_id: (r.text, r.removed_words) for r in line_dedup.delete_repeated_blocks(documents).collect()}
