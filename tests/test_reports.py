@@ -4,11 +4,13 @@ import glob
 import math
 from datetime import datetime, timedelta
 
-from haze.operators.analysis import neighbors, rising_intervals
+from haze.operators.analysis import actual_vs_lagged_series, neighbors, rising_intervals
 from haze.operators.model import assemble_features, hash_split
 from haze.plans import jobs
 from haze.plans.sink_queries import features
-from haze.sources.files import scan_csv
+from haze.plans.stream_queries import ingest_to_report
+from haze.session import ensure_checkpoint_root
+from haze.sources.files import COMPRESSED_TEXT, scan_csv
 from haze.sources.sink import compact_sink, read_compacted_sink
 from haze.streaming.watermark import late_changes, numbered_files
 
@@ -63,3 +65,27 @@ def test_late_lines_are_found(spark):
     assert sorted(map(tuple, late_changes(lines).collect())) == [(hour(0), "a", 1.0, None, 4.0, False), (hour(0), "b", 5.0, None, None, True)]
     assert late_changes(lines.limit(0)).count() == 0
     assert sorted(map(tuple, numbered_files(lines).collect())) == [(f"f{i}", i, 5) for i in range(1, 6)]
+
+
+def test_lines_pass_through_compressed_files_to_the_report(spark, tmp_dir):
+    lines = [(i, f"f{i // 50}", START, f"{START + timedelta(minutes=i)}, é {i % 2},PM2.5,{100.5 + i}") for i in range(200)]
+    spark.createDataFrame(lines, "line_id long, file_name string, arrived_at timestamp, line string").write.parquet(f"{tmp_dir}/reading_lines.parquet")
+    before = {k: spark.conf.get(k, None) for k in COMPRESSED_TEXT}
+    already = set(glob.glob(f"{ensure_checkpoint_root(spark).removeprefix('file:')}/haze-ingest-*"))
+    rows = ingest_to_report(spark, tmp_dir).collect()
+    assert len(rows) == 190 and rows[0].region == " é 0"
+    made = set(glob.glob(f"{ensure_checkpoint_root(spark).removeprefix('file:')}/haze-ingest-*")) - already
+    written = [f for folder in made for f in glob.glob(f"{folder}/**/part-*", recursive=True)]
+    assert len(made) == 4 and written and all(f.endswith((".txt.gz", ".csv.gz")) for f in written)
+    dashboard = next(folder for folder in made if "haze-ingest-tables" in folder) + "/report/dashboard_data"
+    assert len(scan_csv(spark, dashboard).collect()) == 190
+    assert {k: spark.conf.get(k, None) for k in COMPRESSED_TEXT} == before
+
+
+def test_series_are_dealt_out_before_readings_become_several_rows(spark):
+    rows = [(START + timedelta(hours=h), r, float(h), h - 1.0) for h in (3, 1, 2, 1) for r in ("b", "a")]
+    series = actual_vs_lagged_series(spark.createDataFrame(rows, "timestamp timestamp, region string, PM2_5 double, PM2_5_lag1 double"))
+    plan = series._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning") == 1 and plan.index("Generate") < plan.index("rangepartitioning")
+    keys = [(r.timestamp, r.region, r.series) for r in series.collect()]
+    assert len(keys) == 16 and keys == sorted(keys)
