@@ -5,12 +5,13 @@ import gzip
 import io
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from haze.plans.vendor_queries import prepare_lines
 from haze.sources.archive import damaged_files, scan_archive
-from haze.sources.archive import RECORDS
+from haze.sources.archive import RECORDS, _gzip_lines
 from haze.sources.files import export_ordered_csv, scan_csv, write_csv, write_line_batches
 from haze.sources.vendor import read_vendor_files, vendor_wide_readings
 
@@ -54,6 +55,16 @@ def test_archive_reads_only_listed_readable_partitions(spark, tmp_dir):
     assert scan_archive(spark, root, nothing).count() == 0
 
 
+def test_small_archive_files_share_a_batch():
+    # Made-up records; the last file is deliberately no gzip data.
+    contents = [gzip.compress(f"{HEADER}{i},a\n{i},b\n".encode()) for i in range(100)] + [b"not gzip"]
+    files = {"locationid": [7] * 101, "year": [2024] * 101, "file_name": [f"f{i}" for i in range(101)], "content": contents}
+    (batch,) = _gzip_lines(iter([pa.RecordBatch.from_pydict(files)]))
+    rows = batch.to_pylist()
+    assert [(r["file_name"], r["line"]) for r in rows[:-1]] == [(f"f{i}", f"{i},{x}") for i in range(100) for x in "ab"]
+    assert rows[-1]["file_name"] == "f100" and rows[-1]["line"] is None and rows[-1]["error"]
+
+
 def test_vendor_files_and_line_batches(spark, tmp_dir):
     folder = os.path.join(tmp_dir, "vendor")
     os.makedirs(folder)
